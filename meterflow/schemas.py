@@ -77,6 +77,12 @@ USAGE_REPORT = _schema(
     ("meter_reading", LongType()), ("meter_reading_exact", BooleanType()),
 )
 
+# Stored report rows after reconciliation: periods are identified by label only.
+MERGED_REPORT = _schema(
+    ("site_id", StringType()), ("label", StringType()), ("usage_liters", DoubleType()),
+    ("usage_exact", BooleanType()), ("meter_reading", LongType()), ("meter_reading_exact", BooleanType()),
+)
+
 TABLES = {
     "telemetry": TELEMETRY,
     "meter_sites": METER_SITES,

@@ -12,7 +12,11 @@ and computes the scan in two levels:
 2. a small summary, one row per (key, bucket), is scanned over the buckets of
    a key to give each bucket the carry-in from all earlier (or later) buckets;
 3. the carry-in is joined back on (key, bucket), which the window output is
-   already partitioned by, and combined with the within-bucket value.
+   already partitioned and sorted by, and combined with the within-bucket value.
+
+The summary is aggregated from the window output itself, so the rows are
+shuffled once per scan and the input plan is evaluated once, even when many
+scans are stacked.
 
 Only the summary (keys x buckets, not rows) is ever ordered per key.
 
@@ -79,7 +83,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
 
     per_key = Window.partitionBy(*keys).orderBy("__bucket")
     per_key_down = Window.partitionBy(*keys).orderBy(F.col("__bucket").desc())
-    summary = base.groupBy(*keys, "__bucket").agg(*aggs)
+    # The summary is aggregated from the window's output, which is already
+    # partitioned by (keys, bucket): no second shuffle of the rows, and the
+    # input is scanned once however many scans are stacked on it.
+    summary = within.groupBy(*keys, "__bucket").agg(*aggs)
     carries = []
     for name, kind, _ in specs:
         b = F.col(f"__b_{name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "meterflow", shuffle_partitions: int | None = None,
@@ -69,3 +69,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a job: its
+    plan runs once, the lineage is cut (so a lost executor recomputes from the
+    written files, not from the raw tables) and later plans stay small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

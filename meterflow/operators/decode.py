@@ -95,6 +95,20 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def decode_with_reason(messages: DataFrame) -> DataFrame:
+    """Every message once per copy with its ``reason`` (null when valid) and its payload columns.
+
+    Payload columns are null on rejected rows.  This single-pass form is what
+    a capture job materializes before routing rows to the quarantine and the
+    warehouse, so the JSON is parsed once however many outputs read it.
+    """
+    staged = _body_and_reason(messages)
+    typed = staged.select("message_id", "device_id", "received_at", "reason", *payload_columns(F.col("__body")))
+    valid = F.col("reason").isNull()
+    return typed.select("message_id", "device_id", "received_at", "reason",
+                        *[F.when(valid, F.col(n)).alias(n) for n in PAYLOAD_COLUMNS[3:]])
+
+
 def decode_messages(messages: DataFrame, distinct_ids: bool = True) -> DataFrame:
     """Typed payloads of the valid messages.
 

@@ -14,7 +14,8 @@ from meterflow.operators.decode import decode_messages, rejected_messages
 from meterflow.operators.dedup import drop_redeliveries
 from meterflow.operators.ingest import status_rows, usage_rows
 from meterflow.operators.registry import attach_site, resolve_sites, unknown_devices
-from meterflow.session import use_utc
+from meterflow.session import use_utc, work_folder
+from meterflow.sources.capture import capture_messages, stored
 from meterflow.sources.tables import read_table
 
 
@@ -35,8 +36,26 @@ def decoded_payloads(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(read_table(spark, root, "telemetry"))
 
 
+def capture(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
+    """Capture every message of the telemetry table into a warehouse folder (a new one by default).
+
+    Creates the tables if absent, quarantines rejects, reports unknown
+    devices, drops redeliveries and merges usage and status rows by id.
+    Returns the warehouse folder.
+    """
+    use_utc(spark)
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    capture_messages(spark, read_table(spark, root, "telemetry"), read_table(spark, root, "meter_sites"), warehouse)
+    return warehouse
+
+
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot be stored, one row per message id with the first failing reason."""
+    """Messages that cannot be stored, one row per message id with the first failing reason, as quarantined."""
+    return stored(spark, capture(spark, root), "message_rejects")
+
+
+def rejected_message_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected messages, computed lazily without writing the quarantine table."""
     use_utc(spark)
     return rejected_messages(read_table(spark, root, "telemetry"))
 
@@ -60,11 +79,21 @@ def resolved_meter_sites(spark: SparkSession, root: str) -> DataFrame:
     return resolve_sites(read_table(spark, root, "meter_sites"))
 
 
-def ingest_usage_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Usage interval rows of every stored snapshot."""
+def usage_rows_of(spark: SparkSession, root: str) -> DataFrame:
+    """Usage interval rows of every stored snapshot, computed lazily without writing."""
     return usage_rows(_snapshots(spark, root))
 
 
-def ingest_status_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One device status row per stored snapshot."""
+def status_rows_of(spark: SparkSession, root: str) -> DataFrame:
+    """One device status row per stored snapshot, computed lazily without writing."""
     return status_rows(_snapshots(spark, root))
+
+
+def ingest_usage_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Capture the messages into a warehouse and scan its usage table."""
+    return stored(spark, capture(spark, root), "usage_data")
+
+
+def ingest_status_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Capture the messages into a warehouse and scan its status table."""
+    return stored(spark, capture(spark, root), "device_data")

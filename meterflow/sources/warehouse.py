@@ -14,6 +14,8 @@ lineage back to the files about to be replaced and survives executor loss.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -108,11 +110,15 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, ti
         stored = stored.join(touched, PART_COL, "left_semi")
     cols = new.columns
     if prefer is None:
-        merged = stored.join(new.select(*keys), keys, "left_anti").select(*cols).unionByName(new)
+        # Keys may be nullable (a whole-row key), so they are matched null-safely.
+        incoming = new.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
+        merged = stored.join(incoming, same, "left_anti").select(*cols).unionByName(new)
     else:
         both = stored.select(*cols, F.lit(1).alias("__src")).unionByName(new.select(*cols, F.lit(0).alias("__src")))
         rest = [c for c in cols if c not in keys]
-        best = F.min(F.struct(*prefer, F.col("__src"), *[F.col(c) for c in rest]).alias("__b"))
+        ranked = [p.alias(f"__p{i}") for i, p in enumerate(prefer)]
+        best = F.min(F.struct(*ranked, F.col("__src"), *[F.col(c) for c in rest]))
         merged = both.groupBy(*keys).agg(best.alias("__b")).select(*keys, *[F.col(f"__b.{c}").alias(c) for c in rest])
         merged = merged.select(*cols)
     checkpoint_root(spark)

@@ -217,19 +217,30 @@ _CHAIN_BATCH_SCHEMA = StructType([
 
 
 def walk_batches(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_MAX_WAIT_S,
-                 max_pulses: int = BATCH_MAX_PULSES, heartbeat_s: int = HEARTBEAT_S) -> list[tuple[int, int, list]]:
-    """The greedy batching walk over one chain: (close in microseconds, pulses held, held pulse seconds).
+                 max_pulses: int = BATCH_MAX_PULSES, heartbeat_s: int = HEARTBEAT_S,
+                 prev_close: int | None = None, frontier_us: int | None = None) -> list[tuple[int, int, list]]:
+    """The greedy batching walk: (close in microseconds, pulses held, held pulse seconds) per batch.
 
     ``pulse_s`` are sorted pulse seconds (repeats allowed) and ``fix_us``
-    sorted accepted overwrite instants in microseconds.  The chain's first
-    batch has no heartbeat deadline; later ones have the first whole number
-    of heartbeats after the previous close that is not before the batch opens.
+    sorted accepted overwrite instants in microseconds.  Without
+    ``prev_close`` the first batch has no heartbeat deadline; later ones have
+    the first whole number of heartbeats after the previous close that is
+    not before the batch opens.  With ``frontier_us`` the walk stops at the
+    first batch that would close after it (events after the frontier are not
+    known yet); the caller keeps the unconsumed pulses, whose count is
+    ``len(pulse_s) - sum of pulses consumed``, see ``walk_consumed``.
     """
+    return walk_consumed(pulse_s, fix_us, window_s, max_pulses, heartbeat_s, prev_close, frontier_us)[0]
+
+
+def walk_consumed(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_MAX_WAIT_S,
+                  max_pulses: int = BATCH_MAX_PULSES, heartbeat_s: int = HEARTBEAT_S,
+                  prev_close: int | None = None, frontier_us: int | None = None) -> tuple[list, int]:
+    """``walk_batches`` plus the number of pulses the emitted batches consumed."""
     out = []
     n = len(pulse_s)
-    pulse_us = pulse_s.astype(np.int64) * _US
+    pulse_us = np.asarray(pulse_s, dtype=np.int64) * _US
     i = 0
-    prev_close = None
     while i < n:
         p0 = int(pulse_us[i])
         close = p0 + window_s * _US
@@ -243,6 +254,8 @@ def walk_batches(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_
         if f < len(fix_us) and int(fix_us[f]) <= close:
             close = int(fix_us[f])
             cleared = True
+        if frontier_us is not None and close >= frontier_us:
+            break
         j = i
         while j < n and j - i < max_pulses and int(pulse_us[j]) <= close:
             j += 1
@@ -250,7 +263,7 @@ def walk_batches(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_
         out.append((close, len(held), held))
         prev_close = close
         i = j
-    return out
+    return out, i
 
 
 def _walk_rows(device: np.ndarray, chain: np.ndarray, kind: np.ndarray, t_us: np.ndarray, out: dict) -> None:

@@ -80,8 +80,8 @@ def select_range(usage: DataFrame, start: Column | None = None, end: Column | No
     return out
 
 
-def report_over_grid(usage: DataFrame, grid, sites: list[str] | None = None) -> DataFrame:
-    """The prorated report of ``usage`` over a regular grid (see ``meterflow.operators.periods``)."""
+def grid_overlaps(usage: DataFrame, grid, sites: list[str] | None = None) -> DataFrame:
+    """(site_id, __key, overlap measures) of every usage row and grid period it meets."""
     s, e = F.col("time_start"), F.col("time_end")
     rows = select_range(usage, grid.range_start, grid.range_end, sites)
     first = F.greatest(grid.key(s), grid.first_key())
@@ -92,9 +92,30 @@ def report_over_grid(usage: DataFrame, grid, sites: list[str] | None = None) ->
     ps, pe = grid.start(F.col("__key")), grid.end(F.col("__key"))
     met = (exploded.withColumn("__ps", ps).withColumn("__pe", pe)
            .where((e >= F.col("__ps")) & (s < F.col("__pe"))))
-    measured = met.select("site_id", "__key", *overlap_measures(
+    return met.select("site_id", "__key", *overlap_measures(
         s, e, F.col("__ps"), F.col("__pe"), F.col("usage_liters"), F.col("usage_meter_units"),
         F.col("meter_reading")))
+
+
+def partial_aggregates() -> list[Column]:
+    """Mergeable per-period state: unrounded liters, both flags and the best reading candidate."""
+    return [F.sum("__liters").alias("__liters"), F.bool_and("__inside").alias("__inside"),
+            F.max("__cand").alias("__cand"), F.bool_and("__reading_exact").alias("__reading_exact")]
+
+
+def finish_report(partials: DataFrame, grid) -> DataFrame:
+    """Report rows from (site_id, __key, partial aggregates)."""
+    key = F.col("__key")
+    return partials.select(
+        "site_id", grid.label(key).alias("label"), grid.start(key).alias("period_start"),
+        grid.end(key).alias("period_end"), F.round(F.col("__liters"), LITERS_DECIMALS).alias("usage_liters"),
+        F.col("__inside").alias("usage_exact"), F.col("__cand").getField("c").alias("meter_reading"),
+        F.col("__reading_exact").alias("meter_reading_exact"))
+
+
+def report_over_grid(usage: DataFrame, grid, sites: list[str] | None = None) -> DataFrame:
+    """The prorated report of ``usage`` over a regular grid (see ``meterflow.operators.periods``)."""
+    measured = grid_overlaps(usage, grid, sites)
     agg = measured.groupBy("site_id", "__key").agg(*overlap_aggregates())
     key = F.col("__key")
     return agg.select("site_id", grid.label(key).alias("label"), grid.start(key).alias("period_start"),

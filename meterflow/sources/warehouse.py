@@ -44,13 +44,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _with_partition(df: DataFrame, time_col: str | None) -> DataFrame:
+def _with_partition(df: DataFrame, time_col: str | Column | None) -> DataFrame:
+    """Add the date partition column: the UTC date of a timestamp column name or of an expression."""
     if time_col is None:
         return df
-    return df.withColumn(PART_COL, F.to_date(F.col(time_col)))
+    ts = time_col if isinstance(time_col, Column) else F.col(time_col)
+    return df.withColumn(PART_COL, F.to_date(ts))
 
 
-def create_table(spark: SparkSession, path: str, schema: StructType, time_col: str | None) -> None:
+def create_table(spark: SparkSession, path: str, schema: StructType, time_col: str | Column | None) -> None:
     """Create an empty table with ``schema`` at ``path`` unless one exists."""
     if table_exists(spark, path):
         return
@@ -89,7 +91,7 @@ def append(spark: SparkSession, df: DataFrame, path: str, time_col: str | None)
     writer.parquet(path)
 
 
-def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, time_col: str | None,
+def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, time_col: str | Column | None,
            keys: list[str], prefer: list[Column] | None = None) -> None:
     """Merge ``df`` into the table at ``path`` by ``keys``, rewriting only the partitions it touches.
 
@@ -98,13 +100,9 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, ti
     do not touch are left as they are.
     """
     new = _with_partition(df.select(*schema.fieldNames()), time_col)
-    if not table_exists(spark, path):
-        writer = new.write.mode("overwrite")
-        if time_col is not None:
-            writer = writer.partitionBy(PART_COL)
-        writer.parquet(path)
-        return
-    stored = spark.read.schema(StructType(schema.fields + ([_date_field()] if time_col else []))).parquet(path)
+    # The first write goes through the same merge, so copies within it are reduced too.
+    create_table(spark, path, schema, time_col)
+    stored = spark.read.schema(StructType(schema.fields + ([_date_field()] if time_col is not None else []))).parquet(path)
     if time_col is not None:
         touched = new.select(PART_COL).distinct()
         stored = stored.join(touched, PART_COL, "left_semi")

@@ -36,25 +36,37 @@ def _json_type(value: Column) -> Column:
 
 
 def _body_and_reason(messages: DataFrame) -> DataFrame:
-    """(message_id, device_id, received_at, __body, reason): the JSON parsed once, reason null when valid."""
+    """(message_id, device_id, received_at, __body, reason): the JSON parsed once, reason null when valid.
+
+    Each step is its own projection and each later step refers to the
+    previous step's column, so base64 decoding, UTF-8 validation and JSON
+    parsing run once per message however many checks read their result.
+    """
     data = F.col("data")
-    b64_ok = F.coalesce(data.rlike(_BASE64) & (F.length(data) % 4 == 0), F.lit(False))
-    text = F.when(b64_ok, F.try_to_binary(data, F.lit("base64"))).cast("string")
-    utf8_ok = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    body = F.try_parse_json(F.when(utf8_ok, text))
+    step1 = messages.select(
+        "message_id", F.col("attributes.device_id").alias("device_id"), "received_at",
+        (data.isNull() | (data == "")).alias("__empty"),
+        F.coalesce(data.rlike(_BASE64) & (F.length(data) % 4 == 0), F.lit(False)).alias("__b64_ok"),
+        data.alias("__data"))
+    step2 = step1.select(
+        "*", F.when(F.col("__b64_ok"), F.try_to_binary(F.col("__data"), F.lit("base64"))).cast("string")
+        .alias("__text")).drop("__data")
+    step3 = step2.select("*", F.coalesce(F.is_valid_utf8(F.col("__text")), F.lit(False)).alias("__utf8_ok"))
+    step4 = step3.select("*", F.try_parse_json(F.when(F.col("__utf8_ok"), F.col("__text"))).alias("__body")) \
+        .drop("__text")
+    body = F.col("__body")
     is_object = F.coalesce(_json_type(body).startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)
     for name in REQUIRED_FIELDS:
         fields_ok = fields_ok & F.coalesce(_json_type(F.variant_get(body, f"$.{name}", "variant")) == "BIGINT",
                                            F.lit(False))
-    reason = (F.when(F.col("attributes.device_id").isNull(), "no_device")
-              .when(data.isNull() | (data == ""), "no_body")
-              .when(~b64_ok, "bad_base64")
-              .when(~utf8_ok, "bad_utf8")
+    reason = (F.when(F.col("device_id").isNull(), "no_device")
+              .when(F.col("__empty"), "no_body")
+              .when(~F.col("__b64_ok"), "bad_base64")
+              .when(~F.col("__utf8_ok"), "bad_utf8")
               .when(body.isNull() | ~is_object, "bad_json")
               .when(~fields_ok, "missing_field"))
-    return messages.select("message_id", F.col("attributes.device_id").alias("device_id"), "received_at",
-                           body.alias("__body"), reason.alias("reason"))
+    return step4.select("message_id", "device_id", "received_at", "__body", reason.alias("reason"))
 
 
 def _number(body: Column, name: str) -> Column:

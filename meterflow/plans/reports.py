@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
 from meterflow.operators.reports import report_over_periods, usage_report
 from meterflow.plans.ingest import ingest_usage_rows
-from meterflow.session import use_utc
+from meterflow.session import use_utc, work_folder
 from meterflow.sources.tables import read_table
 
 
@@ -42,8 +42,11 @@ def usage_report_monthly(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def telemetry_daily_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                            tz: str = DEFAULT_TZ) -> DataFrame:
-    """Raw messages straight to the daily report: ingest, then prorate into local days."""
-    return usage_report(ingest_usage_rows(spark, root), "daily", as_of, tz)
+    """Raw messages to the daily report: capture them into a warehouse, prorate into local days, write the report."""
+    report = usage_report(ingest_usage_rows(spark, root), "daily", as_of, tz)
+    folder = work_folder(spark, "daily-report")
+    report.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
 
 
 def telemetry_minutely_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

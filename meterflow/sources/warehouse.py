@@ -100,7 +100,14 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, ti
     do not touch are left as they are.
     """
     new = _with_partition(df.select(*schema.fieldNames()), time_col)
-    # The first write goes through the same merge, so copies within it are reduced too.
+    if prefer is None and not table_exists(spark, path):
+        # Nothing stored yet: merging with an empty table would return the new rows unchanged.
+        writer = new.write.mode("errorifexists")
+        if time_col is not None:
+            writer = writer.partitionBy(PART_COL)
+        writer.parquet(path)
+        return
+    # With a preference the first write goes through the merge too, so copies within it are reduced.
     create_table(spark, path, schema, time_col)
     stored = spark.read.schema(StructType(schema.fields + ([_date_field()] if time_col is not None else []))).parquet(path)
     if time_col is not None:

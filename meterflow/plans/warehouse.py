@@ -13,12 +13,12 @@ from meterflow.operators.reports import usage_report
 from meterflow.plans.health import device_health_report
 from meterflow.plans.ingest import capture
 from meterflow.plans.reports import usage_report_daily
-from meterflow.schemas import USAGE
+from meterflow.schemas import TABLES, USAGE
 from meterflow.session import materialize, use_utc, work_folder
 from meterflow.sources import history, warehouse
 from meterflow.sources.capture import stored
 from meterflow.sources.export import device_documents, usage_documents, write_documents
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import read_table, table_path
 
 
 def save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -28,25 +28,19 @@ def save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def open_warehouse_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Create the registry, usage and status tables if absent, load them from ``root`` when new, then scan them.
+def open_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the registry, usage and status tables under ``root`` with their fixed schemas if absent, then scan them.
 
-    Returns one row per table with its name, row count and column names.
+    Existing tables are left untouched.  Returns one row per table with its
+    name, row count and column names, counted on the executors.
     """
     use_utc(spark)
-    store = store or work_folder(spark, "warehouse")
-    sources = {"device_site_info": "meter_sites", "usage_data": "usage_log", "device_data": "status_log"}
-    created = {name: not warehouse.table_exists(spark, f"{store}/{name}") for name in sources}
-    tables = warehouse.open_tables(spark, store)
-    for name, source in sources.items():
-        if created[name]:
-            _, time_col = warehouse.WAREHOUSE[name]
-            warehouse.append(spark, read_table(spark, root, source).select(*tables[name].columns),
-                             f"{store}/{name}", time_col)
-    tables = warehouse.open_tables(spark, store)
-    summaries = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table"), "n_rows", F.lit(",".join(df.columns)).alias("columns"))
-        for name, df in tables.items()]
+    summaries = []
+    for name in ("meter_sites", "usage_log", "status_log"):
+        warehouse.create_table(spark, table_path(root, name), TABLES[name], None)
+        df = read_table(spark, root, name)
+        summaries.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table"), "n_rows", F.lit(",".join(df.columns)).alias("columns")))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

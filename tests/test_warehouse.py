@@ -115,3 +115,11 @@ def test_active_devices_close_to_exact(spark, sf001):
     for day, devices, messages in exact:
         assert got[day][1] == messages
         assert abs(got[day][0] - devices) <= max(1, 0.05 * devices)
+
+
+def test_open_tables_creates_missing_ones(spark, tmp_path):
+    rows = {r[0]: (r[1], r[2]) for r in spark_rows(warehouse.open_warehouse_tables(spark, str(tmp_path)))}
+    assert rows == {"meter_sites": (0, "device_id,site_id,liters_per_meter_pulse"),
+                    "usage_log": (0, "insertId,site_id,time_start,time_end,usage_liters,usage_meter_units,"
+                                     "meter_reading"),
+                    "status_log": (0, ",".join(read_table(spark, str(tmp_path), "status_log").columns))}

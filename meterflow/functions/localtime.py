@@ -55,3 +55,12 @@ def local_label(ts: Column, tz: str) -> Column:
 def iso_millis(ts: Column) -> Column:
     """ISO-8601 UTC text with milliseconds and 'Z' (the session zone is UTC)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def shift_range(first: Column, last: Column, months: int) -> tuple[Column, Column]:
+    """Both ends of a date range moved by a calendar amount in months (-12 for a year earlier).
+
+    A day that does not exist in the target month becomes that month's last
+    day, so 29 February a year earlier is 28 February.
+    """
+    return F.add_months(first, months), F.add_months(last, months)

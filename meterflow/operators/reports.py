@@ -167,3 +167,15 @@ def device_rows_in_range(status: DataFrame, as_of: str | Column, tz: str) -> Dat
     """Status rows generated in the device report's 25-hour range."""
     start, end = device_report_range(as_of, tz)
     return status.where((F.col("time_generated") >= start) & (F.col("time_generated") < end))
+
+
+def order_report(report: DataFrame, within_partitions: bool = False) -> DataFrame:
+    """Usage reports ordered by (site_id, period_start); device reports by (site_id, time_generated, sequence).
+
+    ``within_partitions`` sorts each partition only (before a write, where a
+    global order would cost an extra range shuffle).
+    """
+    keys = ["site_id", "period_start"] if "period_start" in report.columns else \
+        ["site_id", "time_generated", "sequence"]
+    cols = [F.col(k).asc_nulls_first() for k in keys]
+    return report.sortWithinPartitions(*cols) if within_partitions else report.orderBy(*cols)

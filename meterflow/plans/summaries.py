@@ -7,11 +7,13 @@ with aggregations keyed by site or label.  ``as_of`` is a UTC instant and
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
-from meterflow.functions.localtime import as_instant, local_date, local_hour_start
+from meterflow.functions.localtime import as_instant, local_date, local_hour_start, shift_range
 from meterflow.functions.measures import comparison, cost_usd, gallons
 from meterflow.operators import summaries
 from meterflow.operators.reports import select_range, usage_report
@@ -19,7 +21,7 @@ from meterflow.plans.health import current_meter_reading
 from meterflow.plans.reports import usage_report_billing_cycles
 from meterflow.session import use_utc, work_folder
 from meterflow.sources.tables import read_table
-from meterflow.sources.warehouse import upsert
+from meterflow.sources.warehouse import append_version, read_latest
 from meterflow.schemas import MERGED_REPORT
 
 
@@ -94,25 +96,28 @@ def merge_daily_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def reconcile(spark: SparkSession, minutely: DataFrame, daily: DataFrame, monthly: DataFrame,
               store: str | None = None) -> DataFrame:
-    """Freshen daily from minutely, then monthly from the freshened daily, upserting both into ``store``.
+    """Freshen daily from minutely, then monthly from the freshened daily, and store both as new versions.
 
-    ``store`` is a folder holding the stored 'daily' and 'monthly' report
-    tables (a new folder under the checkpoint root when omitted).  The stored
-    tables are returned as (kind, site_id, label, ...) rows.
+    ``store`` is a folder holding the versioned 'daily' and 'monthly' report
+    tables (a new folder under the checkpoint root when omitted); each run
+    appends a newer version of every row and readers take the newest.  The
+    stored tables are returned as (kind, site_id, label, ...) rows.
     """
     store = store or work_folder(spark, "reports")
+    version = time.time_ns() // 1000
+    keys = ["site_id", "label"]
     fresh_daily = summaries.merge_reports(daily, summaries.roll_up(minutely, "minutely", "daily"))
-    upsert(spark, fresh_daily, f"{store}/daily", MERGED_REPORT, None, ["site_id", "label"])
-    stored_daily = spark.read.schema(MERGED_REPORT).parquet(f"{store}/daily")
+    append_version(fresh_daily, f"{store}/daily", MERGED_REPORT, version)
+    stored_daily = read_latest(spark, f"{store}/daily", MERGED_REPORT, keys)
     fresh_monthly = summaries.merge_reports(monthly, summaries.roll_up(stored_daily, "daily", "monthly"))
-    upsert(spark, fresh_monthly, f"{store}/monthly", MERGED_REPORT, None, ["site_id", "label"])
-    stored = [spark.read.schema(MERGED_REPORT).parquet(f"{store}/{kind}").select(F.lit(kind).alias("kind"), "*")
+    append_version(fresh_monthly, f"{store}/monthly", MERGED_REPORT, version)
+    stored = [read_latest(spark, f"{store}/{kind}", MERGED_REPORT, keys).select(F.lit(kind).alias("kind"), "*")
               for kind in ("daily", "monthly")]
     return stored[0].unionByName(stored[1])
 
 
 def reconciled_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Daily and monthly reports reconciled with their finer reports and upserted into stored tables."""
+    """Daily and monthly reports reconciled with their finer reports and stored as a new version of each row."""
     return reconcile(spark, *[_report(spark, root, k, as_of, tz) for k in ("minutely", "daily", "monthly")])
 
 
@@ -127,10 +132,16 @@ def _thirty_day_ranges(today):
     return {"gallons": (first, today), "last_year_gallons": (F.add_months(first, -12), F.add_months(today, -12))}
 
 
-def _ytd_ranges(today):
-    year = F.year(today)
-    return {"ytd": (F.make_date(year, F.lit(1), F.lit(1)), today),
-            "last_ytd": (F.make_date(year - 1, F.lit(1), F.lit(1)), F.add_months(today, -12))}
+def _ytd_ranges(today, year: int | None = None):
+    """1 January through today against the same dates a year earlier; any other ``year`` is taken whole."""
+    this_year = F.year(today)
+    if year is None:
+        first, last = F.make_date(this_year, F.lit(1), F.lit(1)), today
+    else:
+        first = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+        last = F.when(F.lit(year) == this_year, today).otherwise(F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    earlier_first, earlier_last = shift_range(first, last, -12)
+    return {"ytd": (first, last), "last_ytd": (earlier_first, earlier_last)}
 
 
 def _compared(df: DataFrame, value: str, baseline: str, prefix: str = "") -> list:
@@ -148,9 +159,13 @@ def last_30_days_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                          *_compared(totals, "gallons", "last_year_gallons"))
 
 
-def year_to_date_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Gallons of each site from 1 January through today against the same dates a year earlier."""
-    totals = summaries.range_totals(_report(spark, root, "daily", as_of, tz), _ytd_ranges(_today(as_of, tz)),
+def year_to_date_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                       year: int | None = None) -> DataFrame:
+    """Gallons of each site from 1 January through today against the same dates a year earlier.
+
+    With ``year`` set to an earlier year, that whole year is compared with the year before it.
+    """
+    totals = summaries.range_totals(_report(spark, root, "daily", as_of, tz), _ytd_ranges(_today(as_of, tz), year),
                                     _sites(spark, root))
     return totals.select("site_id", F.col("ytd").alias("gallons"), F.col("last_ytd").alias("last_year_gallons"),
                          *_compared(totals, "ytd", "last_ytd"))

@@ -64,7 +64,7 @@ def import_usage_history(spark: SparkSession, root: str) -> DataFrame:
 def history_import_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Exported history rows that cannot be imported, with the first failing check, as written by the import."""
     store = _import(spark, root)
-    return spark.read.parquet(f"{store}/history_rejects").select(*history.HISTORY_COLUMNS, "reason")
+    return history.stored_rejects(spark, f"{store}/history_rejects")
 
 
 def report_documents(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:

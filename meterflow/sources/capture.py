@@ -3,15 +3,16 @@
 One decode pass is written once (a reliable checkpoint) and feeds every
 output of the batch:
 
-* ``message_rejects``: invalid messages with their first failing reason (upsert by message_id)
-* ``unknown_devices``: valid messages of unregistered devices (upsert by message_id)
-* ``usage_data``: usage interval rows of stored snapshots (upsert by insertId)
-* ``device_data``: one status row per stored snapshot (upsert by insertId; the
+* ``message_rejects``: invalid messages with their first failing reason (keyed by message_id)
+* ``unknown_devices``: valid messages of unregistered devices (keyed by message_id)
+* ``usage_data``: usage interval rows of stored snapshots (keyed by insertId)
+* ``device_data``: one status row per stored snapshot (keyed by insertId; the
   copy received first wins)
 
-Because every table is merged by key and only the date partitions a batch
-touches are rewritten, re-running a batch, replaying a micro-batch or
-capturing overlapping input stores each snapshot once.  The same function
+Every table only gains the rows whose key it does not hold yet, checked
+against the date partitions the batch touches, so re-running a batch,
+replaying a micro-batch or capturing overlapping input (in receipt order)
+stores each snapshot once, from its earliest received copy.  The same function
 serves batch jobs and ``foreachBatch`` in the streaming capture.
 """
 
@@ -26,7 +27,7 @@ from meterflow.operators.ingest import status_rows, usage_rows
 from meterflow.operators.registry import attach_site, resolve_sites, unknown_devices
 from meterflow.schemas import STATUS, USAGE, _schema
 from meterflow.session import materialize
-from meterflow.sources.warehouse import create_table, read_stored, upsert
+from meterflow.sources.warehouse import create_table, insert_new, read_stored
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 REJECTS = _schema(("message_id", LongType()), ("device_id", StringType()), ("received_at", TimestampType()),
@@ -71,7 +72,7 @@ def capture_outputs(messages: DataFrame, sites: DataFrame) -> dict[str, DataFram
 
 
 def capture_messages(spark: SparkSession, messages: DataFrame, sites: DataFrame, warehouse: str) -> None:
-    """Store a batch of raw messages in the warehouse tables under ``warehouse``, merged by key."""
+    """Store a batch of raw messages in the warehouse tables under ``warehouse``, adding only new keys."""
     open_capture_tables(spark, warehouse)
     outputs = capture_outputs(messages, sites)
     for name, df in outputs.items():
@@ -79,4 +80,4 @@ def capture_messages(spark: SparkSession, messages: DataFrame, sites: DataFrame,
         prefer = None
         if name == "device_data":
             prefer = [F.col(c) for c in ("time_received", "time_sent")]
-        upsert(spark, df, table_path(warehouse, name), schema, time_col, keys, prefer=prefer)
+        insert_new(spark, df, table_path(warehouse, name), schema, time_col, keys, prefer=prefer)

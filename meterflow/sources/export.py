@@ -45,5 +45,5 @@ def device_documents(report: DataFrame, as_of: str | Column) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write (site_id, document) rows as JSON lines to ``folder``, one line per site."""
-    documents.write.mode("overwrite").json(folder)
+    """Write (site_id, document) rows as JSON lines to the new folder ``folder``, one line per site."""
+    documents.write.mode("errorifexists").json(folder)

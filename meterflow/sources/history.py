@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterflow.schemas import USAGE
-from meterflow.sources.warehouse import upsert
+from meterflow.schemas import HISTORY_IMPORT
+from meterflow.sources.warehouse import insert_new
 
 HISTORY_COLUMNS = ["site_id", "time_start", "time_end", "usage_liters", "usage_meter_units", "meter_reading"]
 HISTORY_REASONS = ["no_site", "unknown_site", "bad_time", "bad_liters", "bad_number"]
@@ -86,14 +88,27 @@ def history_usage(checked: DataFrame) -> DataFrame:
                         F.col("__reading").alias("meter_reading")).distinct()
 
 
+REJECT_TABLE = StructType(HISTORY_IMPORT.fields + [StructField("reason", StringType(), True),
+                                                  StructField("copies", LongType(), True)])
+
+
 def import_history(spark: SparkSession, history: DataFrame, sites: DataFrame, usage_table: str,
                    rejects_table: str) -> None:
-    """Append the valid history rows to the usage table and write the rejects with reasons.
+    """Append the valid history rows to the usage table and the rejects, with reasons, to the rejects table.
 
-    Both writes merge on the whole row, so importing the same export again
-    adds nothing.
+    Usage rows are keyed by the whole row and rejects by the whole row and
+    reason (with the number of identical copies), and only new keys are
+    appended, so importing the same export again adds nothing.
     """
     checked = checked_history(history, sites)
-    upsert(spark, history_usage(checked), usage_table, USAGE, "time_end", USAGE.fieldNames())
-    rejects = history_rejects(checked)
-    rejects.write.mode("overwrite").parquet(rejects_table)
+    insert_new(spark, history_usage(checked), usage_table, USAGE, "time_end", USAGE.fieldNames())
+    counted = history_rejects(checked).groupBy(*HISTORY_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("copies"))
+    insert_new(spark, counted, rejects_table, REJECT_TABLE, None, HISTORY_COLUMNS + ["reason"])
+
+
+def stored_rejects(spark: SparkSession, rejects_table: str) -> DataFrame:
+    """The rejected rows of the rejects table, each repeated as often as it was exported."""
+    stored = spark.read.schema(REJECT_TABLE).parquet(rejects_table)
+    return stored.select(*HISTORY_COLUMNS, "reason", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                                         F.col("copies"))).alias("__n")) \
+        .drop("__n")

@@ -1,15 +1,16 @@
-"""The warehouse: typed Parquet tables in a folder, created if absent, appended or upserted by key.
+"""The warehouse: typed Parquet tables in a folder, created if absent and only ever appended to.
 
 Tables live at ``<root>/<name>``.  Usage rows are partitioned by the UTC
 date of ``time_end`` and status rows by the UTC date of ``time_generated``,
 so a time-range report prunes whole folders and a re-run rewrites only the
-dates it touches.  Writes are idempotent by key: ``upsert`` merges new rows
-into the stored ones and rewrites just the affected partitions (dynamic
-partition overwrite), so a replayed or repeated batch leaves no duplicates.
-
-Before a partition is overwritten, the merged rows are materialized with a
-reliable ``checkpoint`` in the session's checkpoint folder, which cuts the
-lineage back to the files about to be replaced and survives executor loss.
+dates it touches.  Writes only ever append, and never remove a file:
+
+* ``insert_new`` appends the rows whose key is not stored yet, so a replayed
+  or repeated batch adds nothing (keyed tables: usage, status, quarantine);
+* ``append_version`` appends a new version of changed rows and
+  ``read_latest`` reads the newest version per key (tables whose rows are
+  refined over time: stored reports, latest metrics).  Old versions can be
+  compacted by a separate job.
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from meterflow.schemas import METER_SITES, STATUS, USAGE
-from meterflow.session import checkpoint_root
 
 # Name -> (schema, partition column expression or None).
 WAREHOUSE = {
@@ -91,44 +91,56 @@ def append(spark: SparkSession, df: DataFrame, path: str, time_col: str | None)
     writer.parquet(path)
 
 
-def upsert(spark: SparkSession, df: DataFrame, path: str, schema: StructType, time_col: str | Column | None,
-           keys: list[str], prefer: list[Column] | None = None) -> None:
-    """Merge ``df`` into the table at ``path`` by ``keys``, rewriting only the partitions it touches.
+def _reduce_by_key(df: DataFrame, keys: list[str], prefer: list[Column]) -> DataFrame:
+    """One row per key: the row with the smallest ``prefer`` tuple (then the smallest row)."""
+    rest = [c for c in df.columns if c not in keys]
+    ranked = [p.alias(f"__p{i}") for i, p in enumerate(prefer)]
+    best = F.min(F.struct(*ranked, *[F.col(c) for c in rest]))
+    return df.groupBy(*keys).agg(best.alias("__b")).select(*keys, *[F.col(f"__b.{c}").alias(c) for c in rest]) \
+        .select(*df.columns)
+
 
-    Within the merged rows of a key, the one with the smallest ``prefer``
-    tuple wins (the new row when ``prefer`` is None).  Partitions the new rows
-    do not touch are left as they are.
+def insert_new(spark: SparkSession, df: DataFrame, path: str, schema: StructType, time_col: str | Column | None,
+               keys: list[str], prefer: list[Column] | None = None) -> None:
+    """Append to the table at ``path`` the rows of ``df`` whose key it does not hold yet.
+
+    With ``prefer``, rows sharing a key are first reduced to the one with the
+    smallest ``prefer`` tuple.  Keys are compared null-safely, against the
+    stored partitions the new rows fall in only.  Nothing stored is ever
+    rewritten or removed, so re-running or replaying a batch adds nothing,
+    and when batches arrive in receipt order the first stored copy stays.
     """
-    new = _with_partition(df.select(*schema.fieldNames()), time_col)
-    if prefer is None and not table_exists(spark, path):
-        # Nothing stored yet: merging with an empty table would return the new rows unchanged.
-        writer = new.write.mode("errorifexists")
+    new = df.select(*schema.fieldNames())
+    if prefer:
+        new = _reduce_by_key(new, keys, prefer)
+    new = _with_partition(new, time_col)
+    if table_exists(spark, path):
+        fields = schema.fields + ([_date_field()] if time_col is not None else [])
+        stored = spark.read.schema(StructType(fields)).parquet(path)
         if time_col is not None:
-            writer = writer.partitionBy(PART_COL)
-        writer.parquet(path)
-        return
-    # With a preference the first write goes through the merge too, so copies within it are reduced.
-    create_table(spark, path, schema, time_col)
-    stored = spark.read.schema(StructType(schema.fields + ([_date_field()] if time_col is not None else []))).parquet(path)
-    if time_col is not None:
-        touched = new.select(PART_COL).distinct()
-        stored = stored.join(touched, PART_COL, "left_semi")
-    cols = new.columns
-    if prefer is None:
-        # Keys may be nullable (a whole-row key), so they are matched null-safely.
-        incoming = new.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+            stored = stored.join(new.select(PART_COL).distinct(), PART_COL, "left_semi")
+        held = stored.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
-        merged = stored.join(incoming, same, "left_anti").select(*cols).unionByName(new)
-    else:
-        both = stored.select(*cols, F.lit(1).alias("__src")).unionByName(new.select(*cols, F.lit(0).alias("__src")))
-        rest = [c for c in cols if c not in keys]
-        ranked = [p.alias(f"__p{i}") for i, p in enumerate(prefer)]
-        best = F.min(F.struct(*ranked, F.col("__src"), *[F.col(c) for c in rest]))
-        merged = both.groupBy(*keys).agg(best.alias("__b")).select(*keys, *[F.col(f"__b.{c}").alias(c) for c in rest])
-        merged = merged.select(*cols)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
+        new = new.join(held, same, "left_anti")
+    writer = new.write.mode("append")
     if time_col is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL)
+        writer = writer.partitionBy(PART_COL)
     writer.parquet(path)
+
+
+# Column tagging each appended version of a row in a versioned table.
+VERSION = "__version"
+
+
+def append_version(df: DataFrame, path: str, schema: StructType, version: int) -> None:
+    """Append ``df`` to the versioned table at ``path`` as version ``version``; earlier versions stay."""
+    df.select(*schema.fieldNames(), F.lit(version).cast("bigint").alias(VERSION)).write.mode("append").parquet(path)
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest version of every key of a versioned table (ties between equal versions hold equal rows)."""
+    stored = spark.read.schema(StructType(schema.fields + [StructField(VERSION, LongType(), True)])).parquet(path)
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    newest = F.max(F.struct(F.col(VERSION), *[F.col(c) for c in rest]))
+    return (stored.groupBy(*keys).agg(newest.alias("__b"))
+            .select(*keys, *[F.col(f"__b.{c}").alias(c) for c in rest]).select(*schema.fieldNames()))

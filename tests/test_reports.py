@@ -28,6 +28,7 @@ def test_report_on_odd_rows(spark, odd):
 
 
 def _usage(spark, rows):
+    # Made-up usage rows of a made-up site "S", timed in seconds from 2024-01-01.
     t0 = datetime(2024, 1, 1)
 
     def ts(sec):
@@ -69,6 +70,7 @@ def test_minute_boundaries(spark, rows, expected):
 
 
 def test_local_days_and_labels(spark):
+    # Made-up point rows around the 2022 clock changes.
     rows = [("a", "S", datetime(2022, 3, 13, 12), datetime(2022, 3, 13, 12), 1.0, 1, 1),
             ("b", "S", datetime(2022, 11, 6, 8), datetime(2022, 11, 6, 8), 1.0, 1, 2),
             ("c", "S", datetime(2022, 11, 6, 9), datetime(2022, 11, 6, 9), 1.0, 1, 3)]

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterflow.plans import pulses as jobs
-from tests.conftest import spark_rows
+from tests.conftest import assert_same_rows, duck_rows, plan_sql, spark_rows
 
 HOLD = timedelta(milliseconds=300)
 HEARTBEAT = 14400
@@ -214,3 +214,9 @@ def test_packed_messages_decode_to_batches(spark, case):
     for dev, seconds in sent.items():
         expected = sorted(int(p.replace(tzinfo=timezone.utc).timestamp()) for p in HELD[dev])
         assert sorted(seconds) == expected
+
+
+@pytest.mark.parametrize("name", ["debounced_pulses", "daily_pulse_counts", "counter_fix_rejects", "counter_readings"])
+def test_matches_sql(spark, case, name):
+    root = case[0]
+    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, plan_sql(name)))

@@ -71,12 +71,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared checkpoint root and continue from it.
 
     Used where one intermediate result feeds several branches of a job: its
-    plan runs once, the lineage is cut (so a lost executor recomputes from the
-    written files, not from the raw tables) and later plans stay small.
+    plan runs once, the lineage is cut (so a lost executor re-reads the
+    written files instead of recomputing from the raw tables), later plans
+    stay small, and later reads prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = work_folder(spark, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -1,6 +1,6 @@
 """Capture: store a batch of raw messages in the warehouse, idempotently.
 
-One decode pass is written once (a reliable checkpoint) and feeds every
+One decode pass is written once (a Parquet stage in the shared folder) and feeds every
 output of the batch:
 
 * ``message_rejects``: invalid messages with their first failing reason (keyed by message_id)
@@ -62,18 +62,20 @@ def stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 def capture_outputs(messages: DataFrame, sites: DataFrame) -> dict[str, DataFrame]:
     """The four outputs of one batch of messages, from one materialized decode pass."""
-    decoded = materialize(decode_with_reason(messages))
+    decoded = materialize(decode_with_reason(messages), "decoded")
     rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).dropDuplicates(["message_id"])
     payloads = decoded.where(F.col("reason").isNull()).select(*PAYLOAD_COLUMNS)
     unknown = (unknown_devices(payloads, sites).select(*UNKNOWN.fieldNames()).dropDuplicates(["message_id"]))
-    snapshots = materialize(drop_redeliveries(attach_site(payloads, resolve_sites(sites))))
+    snapshots = materialize(drop_redeliveries(attach_site(payloads, resolve_sites(sites))), "snapshots")
     return {"usage_data": usage_rows(snapshots), "device_data": status_rows(snapshots),
             "message_rejects": rejects, "unknown_devices": unknown}
 
 
 def capture_messages(spark: SparkSession, messages: DataFrame, sites: DataFrame, warehouse: str) -> None:
-    """Store a batch of raw messages in the warehouse tables under ``warehouse``, adding only new keys."""
-    open_capture_tables(spark, warehouse)
+    """Store a batch of raw messages in the warehouse tables under ``warehouse``, adding only new keys.
+
+    A table that does not exist yet is created by its first write.
+    """
     outputs = capture_outputs(messages, sites)
     for name, df in outputs.items():
         schema, time_col, keys = CAPTURE_TABLES[name]

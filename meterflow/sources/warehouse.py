@@ -114,7 +114,8 @@ def insert_new(spark: SparkSession, df: DataFrame, path: str, schema: StructType
     if prefer:
         new = _reduce_by_key(new, keys, prefer)
     new = _with_partition(new, time_col)
-    if table_exists(spark, path):
+    existed = table_exists(spark, path)
+    if existed:
         fields = schema.fields + ([_date_field()] if time_col is not None else [])
         stored = spark.read.schema(StructType(fields)).parquet(path)
         if time_col is not None:
@@ -126,6 +127,9 @@ def insert_new(spark: SparkSession, df: DataFrame, path: str, schema: StructType
     if time_col is not None:
         writer = writer.partitionBy(PART_COL)
     writer.parquet(path)
+    if not existed:
+        # A first write of no rows leaves no files; make sure the table is there with its schema.
+        create_table(spark, path, schema, time_col)
 
 
 # Column tagging each appended version of a row in a versioned table.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ, HEARTBEAT_S
 from meterflow.functions.localtime import as_instant
 from meterflow.operators import health
-from meterflow.plans.ingest import ingest_status_rows
+from meterflow.plans.ingest import status_rows_of
 from meterflow.session import use_utc
 from meterflow.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def device_health_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def telemetry_device_health_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                                    tz: str = DEFAULT_TZ) -> DataFrame:
-    """The device health report computed from raw messages through batch ingest."""
-    return health.device_report(ingest_status_rows(spark, root), as_of, tz)
+    """The device health report computed from raw messages through the batch ingest rules, without writing."""
+    return health.device_report(status_rows_of(spark, root), as_of, tz)
 
 
 def device_metric_series(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
 from meterflow.operators.reports import report_over_periods, usage_report
-from meterflow.plans.ingest import ingest_usage_rows
+from meterflow.plans.ingest import usage_rows_of
 from meterflow.session import use_utc, work_folder
 from meterflow.sources.tables import read_table
 
@@ -42,8 +42,12 @@ def usage_report_monthly(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def telemetry_daily_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                            tz: str = DEFAULT_TZ) -> DataFrame:
-    """Raw messages to the daily report: capture them into a warehouse, prorate into local days, write the report."""
-    report = usage_report(ingest_usage_rows(spark, root), "daily", as_of, tz)
+    """Raw messages to the daily report: ingest them into usage rows, prorate into local days, write the report.
+
+    The usage rows are those the capture job stores (``plans.ingest.capture``),
+    computed in the same plan instead of being written first.
+    """
+    report = usage_report(usage_rows_of(spark, root), "daily", as_of, tz)
     folder = work_folder(spark, "daily-report")
     report.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(report.schema).parquet(folder)
@@ -52,7 +56,7 @@ def telemetry_daily_report(spark: SparkSession, root: str, as_of: str = DEFAULT_
 def telemetry_minutely_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                               tz: str = DEFAULT_TZ) -> DataFrame:
     """Raw messages straight to the minutely report of the last 25 hours."""
-    return usage_report(ingest_usage_rows(spark, root), "minutely", as_of, tz)
+    return usage_report(usage_rows_of(spark, root), "minutely", as_of, tz)
 
 
 def usage_report_billing_cycles(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,12 @@ def test_open_tables_creates_missing_ones(spark, tmp_path):
                     "usage_log": (0, "insertId,site_id,time_start,time_end,usage_liters,usage_meter_units,"
                                      "meter_reading"),
                     "status_log": (0, ",".join(read_table(spark, str(tmp_path), "status_log").columns))}
+
+
+def test_history_matches_sql(spark, sf001, odd):
+    from tests.conftest import duck_rows, plan_sql
+    for root in (sf001, odd):
+        assert_same_rows(spark_rows(warehouse.history_import_rejects(spark, root)),
+                         duck_rows(root, plan_sql("history_import_rejects")))
+        assert_same_rows(spark_rows(warehouse.import_usage_history(spark, root)),
+                         duck_rows(root, plan_sql("import_usage_history")))

@@ -306,7 +306,7 @@ def _walk_frame(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def publish_batches(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Batches of each device with ``batch_no`` from 1 and the held ``pulse_seconds`` (epoch seconds).
+    """Batches of each device with ``batch_no`` from 1, the held ``pulse_seconds`` (epoch seconds) and ``next_close``.
 
     ``fixes`` are accepted overwrites (device_id, called_at, value).  Rows
     are hash-partitioned by device and the day their chain starts, sorted by
@@ -318,12 +318,13 @@ def publish_batches(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
               .sortWithinPartitions("device_id", "chain", "t_us", "kind")
               .mapInPandas(_walk_partition, _CHAIN_BATCH_SCHEMA))
     numbered = ordered_scan(walked, ["device_id"], ["chain", "local_no"], day_bucket(F.col("chain")),
-                            [("batch_no", "sum_upto", F.lit(1).cast("bigint"))])
+                            [("batch_no", "sum_upto", F.lit(1).cast("bigint")),
+                             ("__next", "first_after", F.col("close_us"))])
     return numbered.select(
         "device_id", "batch_no", F.timestamp_micros("close_us").alias("close_time"), "n_pulses",
         F.timestamp_seconds(F.get(F.col("pulse_seconds"), 0)).alias("first_pulse"),
         F.timestamp_seconds(F.get(F.col("pulse_seconds"), F.size("pulse_seconds") - 1)).alias("last_pulse"),
-        "pulse_seconds")
+        "pulse_seconds", F.timestamp_micros("__next").alias("next_close"))
 
 
 def heartbeats(batches: DataFrame, until: Column, heartbeat_s: int = HEARTBEAT_S) -> DataFrame:
@@ -331,8 +332,11 @@ def heartbeats(batches: DataFrame, until: Column, heartbeat_s: int = HEARTBEAT_S
 
     ``beat_no`` is k, counting the heartbeats that follow one close.
     """
-    nxt = ordered_scan(batches.select("device_id", "batch_no", "close_time"), ["device_id"], ["batch_no"],
-                       day_bucket(F.col("close_time")), [("__next", "first_after", F.col("close_time"))])
+    if "next_close" in batches.columns:
+        nxt = batches.select("device_id", "batch_no", "close_time", F.col("next_close").alias("__next"))
+    else:
+        nxt = ordered_scan(batches.select("device_id", "batch_no", "close_time"), ["device_id"], ["batch_no"],
+                           day_bucket(F.col("close_time")), [("__next", "first_after", F.col("close_time"))])
     step = heartbeat_s * _US
     s = _micros(F.col("close_time"))
     by_next = F.when(F.col("__next").isNull(), F.lit(None)).otherwise(

@@ -88,18 +88,19 @@ def combined_monthly_report(spark: SparkSession, root: str, as_of: str = DEFAULT
                             tz: str = DEFAULT_TZ) -> DataFrame:
     """The monthly report over stored usage, imported history and newly captured messages together.
 
-    The three sources are appended to one usage table without merging across
-    them, the report is computed over that table and written.
+    The stored usage table stays as it is; validated history and the usage
+    rows of newly captured messages are appended to a table of added rows,
+    with no merging across the sources, and the report runs over both tables
+    and is written.
     """
     use_utc(spark)
     store = capture(spark, root)
-    usage_table = f"{store}/combined_usage"
-    warehouse.append(spark, read_table(spark, root, "usage_log"), usage_table, "time_end")
+    added = f"{store}/added_usage"
     checked = history.checked_history(read_table(spark, root, "history_import"),
                                       read_table(spark, root, "meter_sites"))
-    warehouse.append(spark, history.history_usage(checked), usage_table, "time_end")
-    warehouse.append(spark, stored(spark, store, "usage_data"), usage_table, "time_end")
-    usage = warehouse.read_stored(spark, usage_table, USAGE, "time_end")
+    warehouse.append(spark, history.history_usage(checked), added, "time_end")
+    warehouse.append(spark, stored(spark, store, "usage_data"), added, "time_end")
+    usage = read_table(spark, root, "usage_log").unionByName(warehouse.read_stored(spark, added, USAGE, "time_end"))
     return save(spark, usage_report(usage, "monthly", as_of, tz), "combined-monthly-report")
 
 

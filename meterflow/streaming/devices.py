@@ -8,7 +8,7 @@ Each pulse or batch is therefore emitted exactly once, and the checkpoint
 carries the buffers across restarts.
 
 The watermark trails the newest event by ``lateness``; rows later than that
-are out of contract and dropped by Spark, so ``lateness`` must cover the
+are dropped by Spark, so ``lateness`` must cover the
 disorder of the source.  An event-time timeout revisits a quiet device when
 the watermark passes its next decision point.  ``end_of_stream`` writes a
 marker far in the future that moves the watermark past every buffered
@@ -94,7 +94,7 @@ def _device_step(emit_batches: bool, hold_us: int):
             pairs = np.unique(np.stack([ts, lv], axis=1), axis=0)
             ts, lv = pairs[:, 0], pairs[:, 1]
         fixes = np.sort(fixes)
-        # Every event before the watermark has arrived; later rows would be out of contract.
+        # Every event before the watermark has arrived; rows older than it are dropped by Spark.
         frontier = state.getCurrentWatermarkMs() * 1000
         new_pulses, used, prev_level = _resolve_edges(ts, lv, int(prev_level), frontier, hold_us)
         ts, lv = ts[used:], lv[used:]

@@ -19,7 +19,7 @@ from tests.conftest import assert_same_rows, duck_rows, plan_sql, spark_rows
 HOLD = timedelta(milliseconds=300)
 HEARTBEAT = 14400
 UNTIL = datetime(2024, 4, 1)
-# Pulse seconds held by the reference walk's batches, per device.
+# Pulse seconds held by the brute-force walk's batches, per device.
 HELD = defaultdict(list)
 
 

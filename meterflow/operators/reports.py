@@ -129,7 +129,8 @@ def usage_report(usage: DataFrame, kind: str, as_of: str | Column, tz: str,
     return report_over_grid(usage, grid_for(kind, as_of, tz), sites)
 
 
-def report_over_periods(usage: DataFrame, periods: DataFrame, bin_seconds: int = 86400) -> DataFrame:
+def report_over_periods(usage: DataFrame, periods: DataFrame, bin_seconds: int = 86400,
+                        prune: bool = True) -> DataFrame:
     """The report over arbitrary per-site periods, such as billing cycles.
 
     ``periods`` has (site_id, label, period_start, period_end); each period
@@ -137,10 +138,18 @@ def report_over_periods(usage: DataFrame, periods: DataFrame, bin_seconds: int =
     fixed time bins and equi-joined on (site_id, bin); a row-period pair is
     kept only in the bin holding greatest(time_start, period_start), so it
     counts once.  A hot site spreads over its bins, and each bin meets only
-    the one or two periods around it.
+    the one or two periods around it.  With ``prune`` the span of all periods
+    (two values computed up front) bounds the usage scan.
     """
     s, e = F.col("time_start"), F.col("time_end")
     step = F.lit(bin_seconds)
+    if prune:
+        # Two scalars: the span of all periods.  As literals they reach the usage scan as pushed filters.
+        lo, hi = periods.agg(F.min("period_start"), F.max("period_end")).first()
+        if lo is None:
+            usage = usage.limit(0)
+        else:
+            usage = select_range(usage, F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp"))
 
     def bin_of(ts: Column) -> Column:
         return F.floor(F.unix_seconds(ts) / step).cast("bigint")

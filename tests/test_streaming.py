@@ -33,7 +33,7 @@ def _fixes():
     return [("dev-a", datetime(2024, 3, 1, 8, 0, 10, 500000), "1000"), ("dev-b", datetime(2024, 3, 1, 8, 0, 20), "-5")]
 
 
-def _run(spark, tmp_path, emit_batches):
+def _run(spark, tmp_path, emit_batches, lateness="0 seconds"):
     edges = spark.createDataFrame(_edges(), SWITCH_EDGES)
     fixes = spark.createDataFrame(_fixes(), COUNTER_FIXES)
     src_e, src_f = str(tmp_path / "edges"), str(tmp_path / "fixes")
@@ -45,7 +45,7 @@ def _run(spark, tmp_path, emit_batches):
 
     def run():
         devices.device_stream(spark, src_e, src_f if emit_batches else None, sink, checkpoint,
-                              emit_batches).awaitTermination()
+                              emit_batches, lateness=lateness).awaitTermination()
 
     run()
     edges.where("ts >= '2024-03-01 10:00:00'").coalesce(1).write.mode("append").parquet(src_e)
@@ -69,3 +69,9 @@ def test_stream_batches_equal_batch(spark, tmp_path):
     got, want = sorted(spark_rows(streamed), key=str), sorted(spark_rows(expected), key=str)
     assert got == want
     assert any(r[3] == 0 for r in want) and any(r[3] == 20 for r in want)
+
+
+def test_stream_batches_with_lateness(spark, tmp_path):
+    streamed, edges, fixes = _run(spark, tmp_path, emit_batches=True, lateness="30 minutes")
+    expected = ops.publish_batches(ops.debounce(edges), ops.accepted_fixes(fixes)).select(*ops.BATCH_COLUMNS)
+    assert sorted(spark_rows(streamed), key=str) == sorted(spark_rows(expected), key=str)

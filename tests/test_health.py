@@ -18,6 +18,10 @@ JOBS = {
     "resolved_meter_sites": ingest.resolved_meter_sites,
     "latest_device_metrics": health.latest_device_metrics,
     "device_rows_last_per_second": health.device_rows_last_per_second,
+    "decoded_payloads": ingest.decoded_payloads,
+    "message_rejects": ingest.rejected_message_rows,
+    "unknown_device_messages": ingest.unknown_device_messages,
+    "redelivery_free_payloads": ingest.redelivery_free_payloads,
 }
 
 

@@ -22,6 +22,9 @@ JOBS = {
     "message_rejects": ingest.rejected_message_rows,
     "unknown_device_messages": ingest.unknown_device_messages,
     "redelivery_free_payloads": ingest.redelivery_free_payloads,
+    "ingest_usage_rows": ingest.usage_rows_of,
+    "ingest_status_rows": ingest.status_rows_of,
+    "telemetry_device_health_report": health.telemetry_device_health_report,
 }
 
 

@@ -15,7 +15,8 @@ from tests.conftest import assert_same_rows, duck_rows, plan_sql, spark_rows
 
 
 @pytest.mark.parametrize("name", ["usage_report_daily", "usage_report_hourly", "usage_report_minutely",
-                                  "usage_report_monthly", "usage_report_billing_cycles"])
+                                  "usage_report_monthly", "usage_report_billing_cycles", "telemetry_daily_report",
+                                  "telemetry_minutely_report"])
 def test_report_matches_range_join(spark, sf001, name):
     df = getattr(reports, name)(spark, sf001)
     assert df.columns == ["site_id", "label", "period_start", "period_end", "usage_liters", "usage_exact",

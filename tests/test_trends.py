@@ -36,3 +36,8 @@ def test_flow_sessions_brute_force(spark, sf001, odd):
                 end, n, total = t, n + 1, total + liters
             expected.append((site, start, end, n, total))
         assert_same_rows(spark_rows(trends.site_flow_sessions(spark, root)), expected)
+
+
+def test_flow_sessions_match_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same_rows(spark_rows(trends.site_flow_sessions(spark, root)), duck_rows(root, plan_sql("site_flow_sessions")))

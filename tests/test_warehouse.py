@@ -132,3 +132,10 @@ def test_history_matches_sql(spark, sf001, odd):
                          duck_rows(root, plan_sql("history_import_rejects")))
         assert_same_rows(spark_rows(warehouse.import_usage_history(spark, root)),
                          duck_rows(root, plan_sql("import_usage_history")))
+
+
+def test_quality_and_combined_match_sql(spark, sf001, odd):
+    from tests.conftest import duck_rows, plan_sql
+    for root in (sf001, odd):
+        for name in ("message_quality_daily", "combined_monthly_report"):
+            assert_same_rows(spark_rows(getattr(warehouse, name)(spark, root)), duck_rows(root, plan_sql(name)))

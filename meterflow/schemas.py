@@ -8,14 +8,15 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
                                StructField, StructType, TimestampType)
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def make_schema(*fields: tuple[str, object]) -> StructType:
+    """A struct of nullable fields from (name, type) pairs; Parquet columns are read as nullable anyway."""
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-ATTRIBUTES = _schema(("device_id", StringType()), ("event", StringType()), ("published_at", StringType()))
+ATTRIBUTES = make_schema(("device_id", StringType()), ("event", StringType()), ("published_at", StringType()))
 
 # Raw device messages as delivered: the body is base64 of a JSON payload.
-TELEMETRY = _schema(
+TELEMETRY = make_schema(
     ("message_id", LongType()),
     ("attributes", ATTRIBUTES),
     ("data", StringType()),
@@ -23,7 +24,7 @@ TELEMETRY = _schema(
 )
 
 # Decoded payload of one message.
-PAYLOAD = _schema(
+PAYLOAD = make_schema(
     ("message_id", LongType()), ("device_id", StringType()), ("received_at", TimestampType()),
     ("t", LongType()), ("at", LongType()), ("seq", LongType()), ("per", LongType()),
     ("cur", LongType()), ("lst", LongType()), ("use", LongType()), ("pts", ArrayType(LongType())),
@@ -32,18 +33,18 @@ PAYLOAD = _schema(
 )
 
 # Device registry: which site a device meters and its liters per pulse.
-METER_SITES = _schema(("device_id", StringType()), ("site_id", StringType()),
+METER_SITES = make_schema(("device_id", StringType()), ("site_id", StringType()),
                       ("liters_per_meter_pulse", DoubleType()))
 
 # Stored usage intervals: an amount of water over [time_start, time_end].
-USAGE = _schema(
+USAGE = make_schema(
     ("insertId", StringType()), ("site_id", StringType()),
     ("time_start", TimestampType()), ("time_end", TimestampType()),
     ("usage_liters", DoubleType()), ("usage_meter_units", LongType()), ("meter_reading", LongType()),
 )
 
 # Stored device status rows, one per snapshot.
-STATUS = _schema(
+STATUS = make_schema(
     ("insertId", StringType()), ("site_id", StringType()), ("device_id", StringType()),
     ("time_generated", TimestampType()), ("time_sent", TimestampType()), ("time_received", TimestampType()),
     ("sequence", LongType()), ("meter_reading", LongType()),
@@ -54,23 +55,23 @@ STATUS = _schema(
 )
 
 # Raw level changes of a meter's switch (0 closed, 1 open).
-SWITCH_EDGES = _schema(("device_id", StringType()), ("ts", TimestampType()), ("level", IntegerType()))
+SWITCH_EDGES = make_schema(("device_id", StringType()), ("ts", TimestampType()), ("level", IntegerType()))
 
 # Requests to overwrite a device's pulse counter, with the count as typed.
-COUNTER_FIXES = _schema(("device_id", StringType()), ("called_at", TimestampType()), ("argument", StringType()))
+COUNTER_FIXES = make_schema(("device_id", StringType()), ("called_at", TimestampType()), ("argument", StringType()))
 
 # Past usage exported to text before validation.
-HISTORY_IMPORT = _schema(
+HISTORY_IMPORT = make_schema(
     ("site_id", StringType()), ("time_start", StringType()), ("time_end", StringType()),
     ("usage_liters", StringType()), ("usage_meter_units", StringType()), ("meter_reading", StringType()),
 )
 
 # Billing periods per site.
-BILLING_CYCLES = _schema(("cycle_id", StringType()), ("site_id", StringType()),
+BILLING_CYCLES = make_schema(("cycle_id", StringType()), ("site_id", StringType()),
                          ("cycle_start", TimestampType()), ("cycle_end", TimestampType()))
 
 # Usage report rows.
-USAGE_REPORT = _schema(
+USAGE_REPORT = make_schema(
     ("site_id", StringType()), ("label", StringType()),
     ("period_start", TimestampType()), ("period_end", TimestampType()),
     ("usage_liters", DoubleType()), ("usage_exact", BooleanType()),
@@ -78,7 +79,7 @@ USAGE_REPORT = _schema(
 )
 
 # Stored report rows after reconciliation: periods are identified by label only.
-MERGED_REPORT = _schema(
+MERGED_REPORT = make_schema(
     ("site_id", StringType()), ("label", StringType()), ("usage_liters", DoubleType()),
     ("usage_exact", BooleanType()), ("meter_reading", LongType()), ("meter_reading_exact", BooleanType()),
 )

@@ -25,14 +25,14 @@ from meterflow.operators.decode import PAYLOAD_COLUMNS, REJECT_COLUMNS, decode_w
 from meterflow.operators.dedup import drop_redeliveries
 from meterflow.operators.ingest import status_rows, usage_rows
 from meterflow.operators.registry import attach_site, resolve_sites, unknown_devices
-from meterflow.schemas import STATUS, USAGE, _schema
+from meterflow.schemas import STATUS, USAGE, make_schema
 from meterflow.session import materialize
 from meterflow.sources.warehouse import create_table, insert_new, read_stored
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-REJECTS = _schema(("message_id", LongType()), ("device_id", StringType()), ("received_at", TimestampType()),
+REJECTS = make_schema(("message_id", LongType()), ("device_id", StringType()), ("received_at", TimestampType()),
                   ("reason", StringType()))
-UNKNOWN = _schema(("message_id", LongType()), ("device_id", StringType()), ("t", LongType()), ("seq", LongType()),
+UNKNOWN = make_schema(("message_id", LongType()), ("device_id", StringType()), ("t", LongType()), ("seq", LongType()),
                   ("received_at", TimestampType()))
 
 # Stored table name -> (schema, time column partitioning it, key columns).

@@ -55,7 +55,7 @@ def spans(rows: DataFrame, kind: str, pattern: str, group: int, least: int, wher
 def listed(parts: Column) -> Column:
     """Spans as text: ``kind:start:end`` by start and then kind, joined by commas."""
     names = F.array(*map(F.lit, ORDER))
-    return F.array_join(F.transform(F.array_sort(parts), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(F.sort_array(parts), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
 def find_credentials(documents: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def measure(documents: DataFrame, keep: str = "*") -> DataFrame:
         F.expr("""if(size(words) < 3, array(), transform(sequence(0, size(words) - 3),
                      i -> xxhash64(get(words, i), get(words, i + 1), get(words, i + 2))))""").alias("windows"))
     ordered = counted.withColumn("windows", F.expr("""
-        if(size(array_distinct(windows)) = size(windows), null, array_sort(transform(windows, (h, i) -> struct(h, i))))"""))
+        if(size(array_distinct(windows)) = size(windows), null, sort_array(transform(windows, (h, i) -> struct(h, i))))"""))
     repeated = ordered.withColumn("windows", F.expr("""
-        array_sort(transform(filter(windows, (w, j) -> coalesce(get(windows, j - 1).h = w.h, false)
+        sort_array(transform(filter(windows, (w, j) -> coalesce(get(windows, j - 1).h = w.h, false)
                                                     or coalesce(get(windows, j + 1).h = w.h, false)), w -> w.i))"""))
     measured = repeated.withColumn("n_repeat_words", F.expr("""
         coalesce(aggregate(windows, struct(-3 as last, 0L as n),

@@ -2,9 +2,9 @@
 
 Only documents that can be linked meet.  The hash range of shingles is cut into
 more parts than two similar sets can differ in, so similar sets agree on
-several whole parts; documents that agree on a part lie in one block.  A long
-list of documents with the same part (a passage that many share) joins only
-documents that have no way to be linked without such lists.  Each block is then
+several whole parts; documents that agree on a part lie in one block.  Parts that
+say little, being nearly empty or shared by many documents (a common passage),
+join only documents that have enough of them to be linked by nothing else.  Each block is then
 searched by DivideSkip: the inverted lists of a document's rare shingles are
 merged, those of its common shingles are probed for what the merge found, and
 documents that reach the required overlap are linked.
@@ -29,8 +29,8 @@ from meterflow.llm.components import connected_components, join_small
 from meterflow.llm.words import mix, shingles, signed, word_hashes
 from meterflow.session import materialize
 
-#: Parts on which two linked sets agree at least.
-SHARED_PARTS = 3
+#: Shingles from which on a part tells sets apart.
+TELLING_SHINGLES = 3
 #: Sets in a part's list from which on the list is long.
 LONG_LIST = 64
 #: Shingles that one task searches at once.
@@ -47,16 +47,28 @@ def class_start(k: int) -> int:
     return math.ceil(1.6**k - 1e-9)
 
 
+def shared_parts(k: int, percent: int) -> int:
+    """Parts on which two linked sets agree at least, the larger one being in class ``k``."""
+    return 3 + most_different(k, percent) // 8
+
+
+def most_different(k: int, percent: int) -> int:
+    """Shingles that only one of two linked sets has, at most."""
+    return 2 * (class_start(k + 1) - 1) * (100 - percent) // (100 + percent)
+
+
 @cache
 def part_bounds(k: int, percent: int) -> np.ndarray:
     """Hash bounds of the parts for pairs whose larger set is in class ``k``."""
-    most_different = 2 * (class_start(k + 1) - 1) * (100 - percent) // (100 + percent)
-    parts = most_different + SHARED_PARTS
+    parts = most_different(k, percent) + shared_parts(k, percent)
     return np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
 
 def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each part of a sorted shingle set, for every class in which it may have a partner."""
+    """A hash of each part of a sorted shingle set, for every class in which it may have a partner.
+
+    Hashes of parts that say little are odd, the others even.
+    """
     if not len(own):
         return own
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
@@ -65,7 +77,8 @@ def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
         bounds = part_bounds(k, percent)
         at = np.append(np.searchsorted(own, bounds), len(own))
         number = np.arange(len(bounds), dtype=np.uint64) + np.uint64(k << 40)
-        found.append(mix(total[at[1:]] - total[at[:-1]] + mix(number)))
+        hashes = mix(total[at[1:]] - total[at[:-1]] + mix(number))
+        found.append(hashes & ~np.uint64(1) | (np.diff(at) < TELLING_SHINGLES).astype(np.uint64))
         k += 1
     return np.concatenate(found)
 
@@ -147,21 +160,22 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
             sums = signed(np.array(sums, np.uint64).reshape(-1, 2))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                 pa.array([signed(part_hashes(x, percent)) for x in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "parts"])
+                 pa.array([signed(part_hashes(x, percent)) for x in sets], pa.list_(pa.int64())),
+                 pa.array([shared_parts(size_class(len(x)), percent) if len(x) else 0 for x in sets], pa.int32())],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "parts", "shared"])
 
-    sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"), "shingle-parts")
+    sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, shared int"), "shingle-parts")
     sets = sketched.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"))
     nodes = sets.where("n_shingles > 0 and node is not null").select(F.col("node").alias("doc_id"), "set_a")
-    parts = sketched.join(nodes, ["doc_id", "set_a"], "left_semi").select(F.col("doc_id").alias("node"), F.explode("parts").alias("part"))
+    parts = sketched.join(nodes, ["doc_id", "set_a"], "left_semi").select(F.col("doc_id").alias("node"), "shared", F.explode("parts").alias("part"))
     lists = parts.groupBy("part").agg(F.count("*").alias("entries"), F.min("node").alias("least")).where("entries > 1")
     entries = materialize(parts.join(lists, "part"), "shared-parts")
-    long = entries.where(F.col("entries") > LONG_LIST)
-    bound = long.groupBy("node").count().where(F.col("count") >= SHARED_PARTS)
-    long = long.join(bound, "node", "left_semi").select("node", "part")
-    long = long.join(long.groupBy("part").agg(F.min("node").alias("least")), "part")
-    short = entries.where(F.col("entries") <= LONG_LIST)
-    blocks = connected_components(short.select("node", "least").union(long.select("node", "least")))
+    vague = (F.col("entries") > LONG_LIST) | (F.col("part") % 2 != 0)
+    bound = entries.where(vague).groupBy("node").agg(F.count("*").alias("n"), F.min("shared").alias("shared")).where("n >= shared")
+    common = entries.where(vague).join(bound, "node", "left_semi").select("node", "part")
+    common = common.join(common.groupBy("part").agg(F.min("node").alias("least")), "part")
+    telling = entries.where(~vague)
+    blocks = connected_components(telling.select("node", "least").union(common.select("node", "least")))
 
     block = blocks.join(sets.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
     weights = block.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
@@ -182,7 +196,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 
     searched = join_small(rows, units, "doc_id").select(F.explode("units").alias("unit"), "doc_id", "text")
     linked = connected_components(searched.groupBy("unit").applyInArrow(search, "a long, b long"))
-    joined = sketched.drop("parts").join(sets, ["set_a", "set_b", "n_shingles"]).join(linked, "node", "left")
+    joined = sketched.drop("parts", "shared").join(sets, ["set_a", "set_b", "n_shingles"]).join(linked, "node", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("node")), "doc_id").alias("component_id"))
 
 

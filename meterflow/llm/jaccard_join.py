@@ -166,8 +166,9 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 
     sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, shared int"), "shingle-parts")
     sets = sketched.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"))
-    nodes = sets.where("n_shingles > 0 and node is not null").select(F.col("node").alias("doc_id"), "set_a")
-    parts = sketched.join(nodes, ["doc_id", "set_a"], "left_semi").select(F.col("doc_id").alias("node"), "shared", F.explode("parts").alias("part"))
+    copies = sketched.drop("parts", "shared").join(sets, ["set_a", "set_b", "n_shingles"]).where("doc_id != node").select("doc_id")
+    nodes = join_small(sketched.where("doc_id is not null"), copies, "doc_id", "left_anti")
+    parts = nodes.select(F.col("doc_id").alias("node"), "shared", F.explode("parts").alias("part"))
     lists = parts.groupBy("part").agg(F.count("*").alias("entries"), F.min("node").alias("least")).where("entries > 1")
     entries = materialize(parts.join(lists, "part"), "shared-parts")
     vague = (F.col("entries") > LONG_LIST) | (F.col("part") % 2 != 0)

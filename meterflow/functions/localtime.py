@@ -34,8 +34,13 @@ def local_midnight(date: Column, tz: str) -> Column:
 
 
 def local_hour_start(ts: Column, tz: str) -> Column:
-    """The instant at which the local hour holding ``ts`` began in ``tz``."""
-    return F.to_utc_timestamp(F.date_trunc("HOUR", F.from_utc_timestamp(ts, tz)), tz)
+    """The instant at which the local hour holding ``ts`` began in ``tz``.
+
+    Counted back from ``ts``, so an hour that clocks repeat in autumn keeps its own start.
+    """
+    local = F.from_utc_timestamp(ts, tz)
+    within = F.unix_micros(local) - F.unix_micros(F.date_trunc("HOUR", local))
+    return F.timestamp_micros(F.unix_micros(ts) - within)
 
 
 def utc_offset_text(ts: Column, tz: str) -> Column:

@@ -27,7 +27,9 @@ METRIC_FIELDS = ["sig", "snr", "sgp", "sqp", "btv", "btp"]
 # Reasons, in the order they are checked.
 REJECT_REASONS = ["no_device", "no_body", "bad_base64", "bad_utf8", "bad_json", "missing_field"]
 
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
+# Put after a body so that text behind its first JSON value makes the whole invalid.
+_END = "end of body"
 _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
@@ -52,8 +54,10 @@ def _body_and_reason(messages: DataFrame) -> DataFrame:
         "*", F.when(F.col("__b64_ok"), F.try_to_binary(F.col("__data"), F.lit("base64"))).cast("string")
         .alias("__text")).drop("__data")
     step3 = step2.select("*", F.coalesce(F.is_valid_utf8(F.col("__text")), F.lit(False)).alias("__utf8_ok"))
-    step4 = step3.select("*", F.try_parse_json(F.when(F.col("__utf8_ok"), F.col("__text"))).alias("__body")) \
-        .drop("__text")
+    closed = F.concat(F.lit("["), F.col("__text"), F.lit(f', "{_END}"]'))
+    parsed = step3.select("*", F.try_parse_json(F.when(F.col("__utf8_ok"), closed)).alias("__parsed")).drop("__text")
+    whole = F.coalesce(F.try_variant_get("__parsed", "$[1]", "string") == _END, F.lit(False))
+    step4 = parsed.select("*", F.when(whole, F.variant_get("__parsed", "$[0]", "variant")).alias("__body")).drop("__parsed")
     body = F.col("__body")
     is_object = F.coalesce(_json_type(body).startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)

@@ -42,20 +42,25 @@ def parse_time(text: Column) -> Column:
             .when(text.rlike(_ISO), iso))
 
 
+def _strip(text: Column) -> Column:
+    """``text`` without white space of any kind around it."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def _blank(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | (_strip(text) == "")
 
 
 def _integer(text: Column) -> Column:
     """The integer in ``text`` (surrounding blanks allowed); null when blank or not an integer."""
-    t = F.trim(text)
+    t = _strip(text)
     return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
 
 
 def checked_history(history: DataFrame, sites: DataFrame) -> DataFrame:
     """History rows with ``reason`` (null when valid) and their typed usage columns."""
     known = sites.select(F.col("site_id").alias("__known")).distinct()
-    site = F.trim(F.col("site_id"))
+    site = _strip(F.col("site_id"))
     rows = history.select(*HISTORY_COLUMNS, site.alias("__site"))
     joined = rows.join(known, F.col("__site") == F.col("__known"), "left")
     start, end = parse_time(F.col("time_start")), parse_time(F.col("time_end"))

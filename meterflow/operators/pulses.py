@@ -13,7 +13,7 @@ These jobs model what each meter computes on the device, for a whole fleet:
 * ``publish_batches``: pulses grouped as a device publishes them: a batch
   closes 60 s after its first pulse, at its 20th pulse, at the heartbeat
   deadline after the previous close, or at an accepted overwrite, which
-  clears the pulses held so far.
+  clears the pulses held so far (and makes an empty batch if there were none).
 * ``heartbeats``: zero-usage snapshots every 4 hours without a publish.
 * ``pack_messages``: snapshots delta-encoded into base64 JSON payloads, the
   inverse of decoding and pulse expansion.
@@ -21,33 +21,31 @@ These jobs model what each meter computes on the device, for a whole fleet:
 Everything sequential per device runs as a two-level ordered scan (see
 ``meterflow.operators.scan``), so a device with a large share of the edges
 is spread over many tasks.  Only the greedy batching walk needs Python: it
-runs with ``mapInPandas`` over rows sorted by device and *flow chain*, a run of pulses no
+runs with ``mapInArrow`` over rows sorted by device and *flow chain*, a run of events no
 more than 60 s apart (linked further only across a gap within 60 s of a
 multiple of the heartbeat, the only case in which one run's last close can
-move the next run's batches).  A chain lasts as long as water keeps flowing,
-however many pulses the device sends in total.
+move the next run's batches), and holds no more than the open batch.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from meterflow.config import (BATCH_MAX_PULSES, BATCH_MAX_WAIT_S, COUNTER_MAX, DEBOUNCE_HOLD_MS,
                               FIRST_PERIOD_S, HEARTBEAT_S)
 from meterflow.functions.localtime import local_date
 from meterflow.operators.scan import day_bucket, ordered_scan
+from meterflow.session import materialize
 
 PULSE_COLUMNS = ["device_id", "pulse_time", "pulse_second"]
 BATCH_COLUMNS = ["device_id", "batch_no", "close_time", "n_pulses", "first_pulse", "last_pulse"]
 FIX_REASONS = ["null", "not_a_number", "negative", "too_large"]
 
 _US = 1_000_000
-# Snapshot ids leave room for this many heartbeats after one close (over 400 years of 4-hour beats).
-_BEATS_PER_BATCH = 1_000_000
 
 
 def _micros(ts: Column) -> Column:
@@ -126,31 +124,22 @@ def accepted_fixes(fixes: DataFrame) -> DataFrame:
     return counter_fix_checks(fixes).where(F.col("reason").isNull()).select("device_id", "called_at", "value")
 
 
-# Event kinds on a device timeline; at the same instant a pulse counts before an overwrite,
-# and a snapshot sees both.
-PULSE, FIX, SNAPSHOT = 0, 1, 2
+# Event kinds on a device timeline; at the same instant a pulse counts before an overwrite.
+PULSE, FIX = 0, 1
 
 
-def counter_timeline(pulses: DataFrame, fixes: DataFrame, points: DataFrame | None = None) -> DataFrame:
-    """The device counter right after each event of a timeline of pulses, overwrites and snapshot points.
+def counter_timeline(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The device counter right after each event of a timeline of pulses and overwrites.
 
-    ``pulses`` has (device_id, pulse_time), ``fixes`` (device_id, called_at,
-    value) and ``points`` (device_id, point_time, point_id).  Returns
-    (device_id, kind, time, point_id, counter, since_fix).  Overwrites at the
+    ``pulses`` has (device_id, pulse_time) and ``fixes`` (device_id, called_at,
+    value).  Returns (device_id, kind, time, counter, since_fix).  Overwrites at the
     same instant apply in ascending value order.  Two ordered scans: the
     running pulse count, then the last overwrite with the count it saw.
     """
-    events = [pulses.select("device_id", F.col("pulse_time").alias("time"), F.lit(PULSE).alias("kind"),
-                            F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("point_id")),
-              fixes.select("device_id", F.col("called_at").alias("time"), F.lit(FIX).alias("kind"), "value",
-                           F.lit(None).cast("bigint").alias("point_id"))]
-    if points is not None:
-        events.append(points.select("device_id", F.col("point_time").alias("time"), F.lit(SNAPSHOT).alias("kind"),
-                                    F.lit(None).cast("bigint").alias("value"), F.col("point_id").cast("bigint")))
-    timeline = events[0]
-    for e in events[1:]:
-        timeline = timeline.unionByName(e)
-    order = ["time", "kind", "value", "point_id"]
+    timeline = pulses.select("device_id", F.col("pulse_time").alias("time"), F.lit(PULSE).alias("kind"),
+                             F.lit(None).cast("bigint").alias("value")).unionByName(
+        fixes.select("device_id", F.col("called_at").alias("time"), F.lit(FIX).alias("kind"), "value"))
+    order = ["time", "kind", "value"]
     bucket = day_bucket(F.col("time"))
     counted = ordered_scan(timeline, ["device_id"], order, bucket,
                            [("__n", "sum_upto", (F.col("kind") == PULSE).cast("bigint"))])
@@ -158,7 +147,7 @@ def counter_timeline(pulses: DataFrame, fixes: DataFrame, points: DataFrame | No
                          [("__fix", "last_upto", F.when(F.col("kind") == FIX, F.struct(
                              F.col("value").alias("v"), F.col("__n").alias("n"), F.col("time").alias("t"))))])
     counter = F.coalesce(F.col("__fix.v"), F.lit(0)) + F.col("__n") - F.coalesce(F.col("__fix.n"), F.lit(0))
-    return fixed.select("device_id", "kind", "time", "point_id", counter.cast("bigint").alias("counter"),
+    return fixed.select("device_id", "kind", "time", counter.cast("bigint").alias("counter"),
                         F.col("__fix.t").alias("since_fix"))
 
 
@@ -172,9 +161,9 @@ def counter_values(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
 # --- publish batches -------------------------------------------------------------------------
 
 def _may_meet_heartbeat(gap_s: Column, window_s: int = BATCH_MAX_WAIT_S, heartbeat_s: int = HEARTBEAT_S) -> Column:
-    """True when a run starting ``gap_s`` after the previous run's last pulse could hit a heartbeat deadline.
+    """True when a run starting ``gap_s`` after the previous event could hit a heartbeat deadline.
 
-    The previous close lies within ``window_s`` after that pulse, so the
+    The previous close lies within ``window_s`` after that event, so the
     deadline can fall inside the new run's first batch only when the gap is
     within ``window_s`` (plus a second of slack) of a whole number of heartbeats.
     """
@@ -185,146 +174,94 @@ def _may_meet_heartbeat(gap_s: Column, window_s: int = BATCH_MAX_WAIT_S, heartbe
 def flow_chains(pulses: DataFrame, fixes: DataFrame, window_s: int = BATCH_MAX_WAIT_S) -> DataFrame:
     """Pulses and accepted overwrites of each device tagged with the ``chain`` (start instant) they belong to.
 
-    A new flow run starts when a pulse comes more than ``window_s`` after the
-    previous one; the run's first pulse then always opens a new batch.  A run
-    starts a new chain unless the gap could let a heartbeat deadline fall in
-    its first batch.  Overwrites take the chain of the latest pulse before them.
+    An event more than ``window_s`` after the previous one finds no batch open.
+    It starts a new chain, unless it is a pulse and a heartbeat deadline, which
+    depends on the previous close, could fall in its batch.  Overwrites at the
+    same instant are one event with the largest value.
     """
-    p = pulses.select("device_id", F.col("pulse_second").alias("time"), F.lit(PULSE).alias("kind"),
-                      F.col("pulse_time").alias("pulse_time"))
-    bucket = day_bucket(F.col("time"))
-    gaps = ordered_scan(p, ["device_id"], ["time", "pulse_time"], bucket,
-                        [("__prev", "last_before", F.col("time"))])
+    overwrites = fixes.groupBy("device_id", F.col("called_at").alias("time")).agg(F.max("value").alias("value"))
+    events = pulses.select("device_id", F.col("pulse_time").alias("time"), F.lit(None).cast("bigint").alias("value"),
+                           F.lit(PULSE).alias("kind")).unionByName(overwrites.withColumn("kind", F.lit(FIX)))
+    order, bucket = ["time", "kind"], day_bucket(F.col("time"))
+    gaps = ordered_scan(events, ["device_id"], order, bucket, [("__prev", "last_before", F.col("time"))])
     gap = F.unix_seconds(F.col("time")) - F.unix_seconds(F.col("__prev"))
-    starts = F.col("__prev").isNull() | ((gap > window_s) & ~_may_meet_heartbeat(gap, window_s))
-    tagged = gaps.select("device_id", "time", "kind", "pulse_time", F.when(starts, F.col("time")).alias("__start"))
-    f = fixes.select("device_id", F.col("called_at").alias("time"), F.lit(FIX).alias("kind"),
-                     F.lit(None).cast("timestamp").alias("pulse_time"), F.lit(None).cast("timestamp").alias("__start"))
-    both = tagged.unionByName(f)
-    chained = ordered_scan(both, ["device_id"], ["time", "kind", "pulse_time"], day_bucket(F.col("time")),
-                           [("chain", "last_upto", F.col("__start"))])
-    return chained.where(F.col("chain").isNotNull()).select("device_id", "chain", "time", "kind")
-
-
-_CHAIN_BATCH_SCHEMA = StructType([
-    StructField("device_id", StringType()),
-    StructField("chain", TimestampType()),
-    StructField("local_no", LongType()),
-    StructField("close_us", LongType()),
-    StructField("n_pulses", LongType()),
-    StructField("pulse_seconds", ArrayType(LongType())),
-])
-
-
-def walk_batches(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_MAX_WAIT_S,
-                 max_pulses: int = BATCH_MAX_PULSES, heartbeat_s: int = HEARTBEAT_S,
-                 prev_close: int | None = None, frontier_us: int | None = None) -> list[tuple[int, int, list]]:
-    """The greedy batching walk: (close in microseconds, pulses held, held pulse seconds) per batch.
-
-    ``pulse_s`` are sorted pulse seconds (repeats allowed) and ``fix_us``
-    sorted accepted overwrite instants in microseconds.  Without
-    ``prev_close`` the first batch has no heartbeat deadline; later ones have
-    the first whole number of heartbeats after the previous close that is
-    not before the batch opens.  With ``frontier_us`` the walk stops at the
-    first batch that would close after it (events after the frontier are not
-    known yet); the caller keeps the unconsumed pulses, whose count is
-    ``len(pulse_s) - sum of pulses consumed``, see ``walk_consumed``.
+    starts = F.col("__prev").isNull() | (
+        (gap > window_s) & ((F.col("kind") == FIX) | ~_may_meet_heartbeat(gap, window_s)))
+    chained = ordered_scan(gaps, ["device_id"], order, bucket,
+                           [("chain", "last_upto", F.when(starts, F.col("time")))])
+    return chained.select("device_id", "chain", "time", "kind", "value")
+
+
+_WALKED = pa.schema([("device_id", pa.string()), ("chain_us", pa.int64()), ("local_no", pa.int64()),
+                     ("close_s", pa.int64()), ("pulse_seconds", pa.list_(pa.int64())), ("fix_value", pa.int64())])
+
+
+def walk_batches(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of events (device_id, chain_us, second, kind, value) sorted by device, chain and time.
+
+    Only the open batch and the previous close are held between Arrow batches,
+    so a chain may be of any length.
     """
-    return walk_consumed(pulse_s, fix_us, window_s, max_pulses, heartbeat_s, prev_close, frontier_us)[0]
-
-
-def walk_consumed(pulse_s: np.ndarray, fix_us: np.ndarray, window_s: int = BATCH_MAX_WAIT_S,
-                  max_pulses: int = BATCH_MAX_PULSES, heartbeat_s: int = HEARTBEAT_S,
-                  prev_close: int | None = None, frontier_us: int | None = None) -> tuple[list, int]:
-    """``walk_batches`` plus the number of pulses the emitted batches consumed."""
-    out = []
-    n = len(pulse_s)
-    pulse_us = np.asarray(pulse_s, dtype=np.int64) * _US
-    i = 0
-    while i < n:
-        p0 = int(pulse_us[i])
-        close = p0 + window_s * _US
-        if prev_close is not None:
-            k = max(1, -(-(p0 - prev_close) // (heartbeat_s * _US)))
-            close = min(close, prev_close + k * heartbeat_s * _US)
-        if i + max_pulses - 1 < n:
-            close = min(close, int(pulse_us[i + max_pulses - 1]))
-        cleared = False
-        f = int(np.searchsorted(fix_us, p0, side="left"))
-        if f < len(fix_us) and int(fix_us[f]) <= close:
-            close = int(fix_us[f])
-            cleared = True
-        if frontier_us is not None and close >= frontier_us:
-            break
-        j = i
-        while j < n and j - i < max_pulses and int(pulse_us[j]) <= close:
-            j += 1
-        held = [] if cleared else [int(x) for x in pulse_s[i:j]]
-        out.append((close, len(held), held))
-        prev_close = close
-        i = j
-    return out, i
-
-
-def _walk_rows(device: np.ndarray, chain: np.ndarray, kind: np.ndarray, t_us: np.ndarray, out: dict) -> None:
-    """Walk each (device, chain) run of rows already sorted by (device, chain, time)."""
-    change = (device[1:] != device[:-1]) | (chain[1:] != chain[:-1])
-    bounds = np.flatnonzero(change) + 1
-    for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, len(chain)]):
-        k, t = kind[lo:hi], t_us[lo:hi]
-        walked = walk_batches(t[k == PULSE] // _US, t[k == FIX])
-        out["device_id"] += [device[lo]] * len(walked)
-        out["chain"] += [chain[lo]] * len(walked)
-        out["local_no"] += range(len(walked))
-        for close, n, held in walked:
-            out["close_us"].append(close)
-            out["n_pulses"].append(n)
-            out["pulse_seconds"].append(held)
-
-
-def _walk_partition(batches):
-    """Stream a partition sorted by (device, chain, time), holding back only the chain still open."""
-    held = None
-    for pdf in batches:
-        if held is not None:
-            pdf = pd.concat([held, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = (pdf["device_id"] == pdf["device_id"].iloc[-1]) & (pdf["chain"] == pdf["chain"].iloc[-1])
-        held, done = pdf[last], pdf[~last]
-        if len(done):
-            yield _walk_frame(done)
-    if held is not None and len(held):
-        yield _walk_frame(held)
-
-
-def _walk_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = {c: [] for c in _CHAIN_BATCH_SCHEMA.fieldNames()}
-    _walk_rows(pdf["device_id"].to_numpy(), pdf["chain"].to_numpy(), pdf["kind"].to_numpy(),
-               pdf["t_us"].to_numpy(dtype=np.int64), out)
-    return pd.DataFrame(out)
+    owner, number, closed, due, held, out = None, 0, None, 0, [], []
+
+    def close(second: int, seconds: list[int], value: int | None = None) -> None:
+        nonlocal number, closed, held
+        out.append((*owner, number, second, seconds, value))
+        number, closed, held = number + 1, second, []
+
+    def written() -> pa.RecordBatch:
+        columns = zip(*out) if out else [[] for _ in _WALKED]
+        batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _WALKED)], schema=_WALKED)
+        out.clear()
+        return batch
+
+    for batch in events:
+        for device, chain, second, kind, value in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and ((device, chain) != owner or second > due):
+                close(due, held)
+            if (device, chain) != owner:
+                owner, number, closed = (device, chain), 0, None
+            if kind == FIX:
+                close(second, [], value)
+                continue
+            if not held:
+                due = second + BATCH_MAX_WAIT_S
+                if closed is not None:
+                    beats = max(1, -(-(second - closed) // HEARTBEAT_S))
+                    due = min(due, closed + beats * HEARTBEAT_S)
+            held.append(second)
+            if len(held) == BATCH_MAX_PULSES:
+                close(second, held)
+        yield written()
+    if held:
+        close(due, held)
+        yield written()
 
 
 def publish_batches(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
     """Batches of each device with ``batch_no`` from 1, the held ``pulse_seconds`` (epoch seconds) and ``next_close``.
 
-    ``fixes`` are accepted overwrites (device_id, called_at, value).  Rows
+    ``fixes`` are accepted overwrites (device_id, called_at, value); each closes
+    a batch without pulses, whose ``fix_value`` is the new count.  All times are whole seconds.  Rows
     are hash-partitioned by device and the day their chain starts, sorted by
-    chain and time, and walked chain by chain as Arrow batches stream
-    through; a Python worker holds at most one open chain at a time.
+    chain and time, and walked once; the walked batches are written before they are numbered.
     """
-    chains = flow_chains(pulses, fixes).select("device_id", "chain", "kind", F.unix_micros("time").alias("t_us"))
-    walked = (chains.repartition("device_id", day_bucket(F.col("chain")))
-              .sortWithinPartitions("device_id", "chain", "t_us", "kind")
-              .mapInPandas(_walk_partition, _CHAIN_BATCH_SCHEMA))
-    numbered = ordered_scan(walked, ["device_id"], ["chain", "local_no"], day_bucket(F.col("chain")),
+    events = (flow_chains(pulses, fixes).repartition("device_id", day_bucket(F.col("chain")))
+              .sortWithinPartitions("device_id", "chain", "time", "kind")
+              .select("device_id", F.unix_micros("chain").alias("chain_us"), F.unix_seconds("time").alias("second"),
+                      "kind", "value"))
+    walked = materialize(events.mapInArrow(walk_batches, "device_id string, chain_us long, local_no long, close_s long, "
+                                                         "pulse_seconds array<long>, fix_value long"), "walked-batches")
+    numbered = ordered_scan(walked, ["device_id"], ["chain_us", "local_no"],
+                            day_bucket(F.timestamp_micros("chain_us")),
                             [("batch_no", "sum_upto", F.lit(1).cast("bigint")),
-                             ("__next", "first_after", F.col("close_us"))])
+                             ("__next", "first_after", F.col("close_s"))])
     return numbered.select(
-        "device_id", "batch_no", F.timestamp_micros("close_us").alias("close_time"), "n_pulses",
+        "device_id", "batch_no", F.timestamp_seconds("close_s").alias("close_time"),
+        F.size("pulse_seconds").cast("bigint").alias("n_pulses"),
         F.timestamp_seconds(F.get(F.col("pulse_seconds"), 0)).alias("first_pulse"),
         F.timestamp_seconds(F.get(F.col("pulse_seconds"), F.size("pulse_seconds") - 1)).alias("last_pulse"),
-        "pulse_seconds", F.timestamp_micros("__next").alias("next_close"))
+        "pulse_seconds", "fix_value", F.timestamp_seconds("__next").alias("next_close"))
 
 
 def heartbeats(batches: DataFrame, until: Column, heartbeat_s: int = HEARTBEAT_S) -> DataFrame:
@@ -354,28 +291,30 @@ def _prefix_deltas(seconds: Column, origin: Column) -> Column:
     return F.transform(seconds, lambda x, i: x - F.when(i == 0, origin).otherwise(F.get(seconds, i - 1)))
 
 
-def pack_messages(batches: DataFrame, beats: DataFrame, pulses: DataFrame, fixes: DataFrame) -> DataFrame:
+def pack_messages(batches: DataFrame, beats: DataFrame) -> DataFrame:
     """Delta-encoded payload messages of each device's snapshots (batch closes and heartbeats).
 
-    ``fixes`` are accepted overwrites.  ``cur`` is the counter after every
-    pulse and overwrite at or before the snapshot; ``data`` is base64 of the
-    JSON payload the device would send.
+    ``cur`` is the last overwrite's value plus the pulses of the batches since
+    then; ``data`` is base64 of the JSON payload the device would send.
     """
     # A snapshot is identified by its batch and the heartbeat number after that batch's close (0 for the close).
-    snaps = (batches.select("device_id", F.col("close_time").alias("point_time"), "pulse_seconds",
-                            (F.col("batch_no") * F.lit(_BEATS_PER_BATCH)).alias("point_id"))
-             .unionByName(beats.select("device_id", F.col("heartbeat_time").alias("point_time"),
-                                       F.array().cast("array<bigint>").alias("pulse_seconds"),
-                                       (F.col("batch_no") * F.lit(_BEATS_PER_BATCH) + F.col("beat_no"))
-                                       .alias("point_id"))))
-    counters = counter_timeline(pulses, fixes, snaps.select("device_id", "point_time", "point_id")) \
-        .where(F.col("kind") == SNAPSHOT).select("device_id", "point_id", "counter")
-    with_cur = snaps.join(counters, ["device_id", "point_id"])
-    t = F.floor(F.unix_micros(F.col("point_time")) / F.lit(_US)).cast("bigint")
+    snaps = batches.select("device_id", "close_time", "batch_no", F.lit(0).cast("bigint").alias("beat_no"),
+                           "pulse_seconds", "fix_value").unionByName(
+        beats.select("device_id", F.col("heartbeat_time").alias("close_time"), "batch_no", "beat_no",
+                     F.array().cast("array<bigint>").alias("pulse_seconds"),
+                     F.lit(None).cast("bigint").alias("fix_value")))
+    order, bucket = ["close_time", "batch_no", "beat_no"], day_bucket(F.col("close_time"))
+    counted = ordered_scan(snaps, ["device_id"], order, bucket,
+                           [("__n", "sum_upto", F.lit(1).cast("bigint")),
+                            ("__sent", "sum_upto", F.size("pulse_seconds").cast("bigint"))])
+    fixed = ordered_scan(counted, ["device_id"], order, bucket,
+                         [("__fix", "last_upto", F.when(F.col("fix_value").isNotNull(), F.struct(
+                             F.col("fix_value").alias("v"), F.col("__sent").alias("n"))))])
+    counter = F.coalesce(F.col("__fix.v"), F.lit(0)) + F.col("__sent") - F.coalesce(F.col("__fix.n"), F.lit(0))
     ordered = ordered_scan(
-        with_cur.withColumn("t", t), ["device_id"], ["point_time", "point_id"], day_bucket(F.col("point_time")),
-        [("__n", "sum_upto", F.lit(1).cast("bigint")),
-         ("__prev", "last_before", F.struct(F.col("t").alias("t"), F.col("counter").alias("cur")))])
+        fixed.select("*", F.unix_seconds("close_time").alias("t"), counter.cast("bigint").alias("counter")),
+        ["device_id"], order, bucket,
+        [("__prev", "last_before", F.struct(F.col("t").alias("t"), F.col("counter").alias("cur")))])
     per = F.coalesce(F.col("t") - F.col("__prev.t"), F.lit(FIRST_PERIOD_S).cast("bigint"))
     lst = F.coalesce(F.col("__prev.cur"), F.lit(0).cast("bigint"))
     msg = ordered.select("device_id", "t", (F.col("__n") - 1).alias("seq"), per.alias("per"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.config import DEFAULT_TZ
 from meterflow.functions.localtime import as_instant
 from meterflow.operators import pulses as ops
-from meterflow.session import materialize, use_utc
+from meterflow.session import use_utc
 from meterflow.sources.tables import read_table
 
 # Heartbeats are generated up to this instant unless the caller names another.
@@ -50,13 +50,6 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
     return ops.publish_batches(ops.debounce(_edges(spark, root)), ops.accepted_fixes(_fixes(spark, root)))
 
 
-def _heartbeat_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pulses, accepted fixes, batches), the pulses and batches written once since several branches read them."""
-    pulses = materialize(ops.debounce(_edges(spark, root)))
-    fixes = ops.accepted_fixes(_fixes(spark, root))
-    return pulses, fixes, materialize(ops.publish_batches(pulses, fixes))
-
-
 def pulse_batches(spark: SparkSession, root: str) -> DataFrame:
     """The publish batches of every device: close time, pulses held, first and last pulse second."""
     return _batches(spark, root).select(*ops.BATCH_COLUMNS)
@@ -69,8 +62,8 @@ def heartbeat_snapshots(spark: SparkSession, root: str, until: str = DEFAULT_UNT
 
 def device_messages(spark: SparkSession, root: str, until: str = DEFAULT_UNTIL) -> DataFrame:
     """Packed payload messages of every device's batches and heartbeats."""
-    pulses, fixes, batches = _heartbeat_inputs(spark, root)
-    return ops.pack_messages(batches, ops.heartbeats(batches, as_instant(until)), pulses, fixes)
+    batches = _batches(spark, root)
+    return ops.pack_messages(batches, ops.heartbeats(batches, as_instant(until)))
 
 
 def packed_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from meterflow.operators import pulses as ops
 from meterflow.plans import pulses as jobs
 from tests.conftest import assert_same_rows, duck_rows, plan_sql, spark_rows
 
@@ -88,38 +90,34 @@ def ref_counters(pulses, fixes):
 
 
 def ref_batches(pulses, fixes):
-    """The device walk over all of a device's pulses, with the heartbeat deadline from the real previous close."""
-    secs, fix_times = defaultdict(list), defaultdict(list)
-    for dev, _, ps in pulses:
-        secs[dev].append(ps)
+    """Cut each device's timeline into batches one by one, the deadline taken from the real previous close."""
+    events = defaultdict(set)
+    for dev, pt, ps in pulses:
+        events[dev].add((pt, 0, ps))
     for dev, at, arg in fixes:
         if ref_parse(arg)[1] is None:
-            fix_times[dev].append(at)
+            events[dev].add((at, 1, at.replace(microsecond=0)))
     out = []
-    for dev, ps in secs.items():
-        ps.sort()
-        fx = sorted(fix_times[dev])
-        i, prev, no = 0, None, 0
-        while i < len(ps):
-            p0 = ps[i]
+    for dev, found in events.items():
+        left, prev, no = sorted(found), None, 0
+        while left:
+            p0 = left[0][2]
             close = p0 + timedelta(seconds=60)
             if prev is not None:
                 k = max(1, math.ceil((p0 - prev).total_seconds() / HEARTBEAT))
                 close = min(close, prev + timedelta(seconds=k * HEARTBEAT))
-            if i + 19 < len(ps):
-                close = min(close, ps[i + 19])
-            cleared = False
-            inside = [f for f in fx if p0 <= f <= close]
-            if inside:
-                close, cleared = inside[0], True
-            j = i
-            while j < len(ps) and j - i < 20 and ps[j] <= close:
-                j += 1
-            held = [] if cleared else ps[i:j]
+            inside = [e for e in left[:20] if e[2] <= close]
+            fix = next((i for i, e in enumerate(inside) if e[1]), None)
+            if fix is not None:
+                taken, held = fix + 1, []
+            else:
+                taken, held = len(inside), [e[2] for e in inside]
+            if fix is not None or taken == 20:
+                close = left[taken - 1][2]
             HELD[dev].extend(held)
             no += 1
             out.append((dev, no, close, len(held), held[0] if held else None, held[-1] if held else None))
-            prev, i = close, j
+            prev, left = close, left[taken:]
     return out
 
 
@@ -220,3 +218,22 @@ def test_packed_messages_decode_to_batches(spark, case):
 def test_matches_sql(spark, case, name):
     root = case[0]
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, plan_sql(name)))
+
+
+def test_overwrites_close_batches(spark):
+    # Made-up device: two pulses, an overwrite to 100 within their batch, one in a quiet hour, then a last pulse.
+    t0 = datetime(2024, 3, 1, 8)
+    at = [t0 + timedelta(seconds=s) for s in (0.4, 5.4, 3600.4)]
+    pulses = spark.createDataFrame([("dev-a", t, t.replace(microsecond=0)) for t in at],
+                                   "device_id string, pulse_time timestamp, pulse_second timestamp")
+    fixes = spark.createDataFrame([("dev-a", t0 + timedelta(seconds=10.7), 100), ("dev-a", t0 + timedelta(seconds=1800.2), 7),
+                                   ("dev-a", t0 + timedelta(seconds=1800.2), 9)],
+                                  "device_id string, called_at timestamp, value long")
+    batches = ops.publish_batches(pulses, fixes)
+    rows = sorted(spark_rows(batches.select("batch_no", "close_time", "n_pulses")))
+    assert rows == [(1, t0 + timedelta(seconds=10), 0), (2, t0 + timedelta(seconds=1800), 0),
+                    (3, t0 + timedelta(seconds=3660), 1)]
+    beats = ops.heartbeats(batches, F.lit(t0 + timedelta(seconds=3660 + HEARTBEAT)))
+    sent = sorted(spark_rows(ops.pack_messages(batches, beats).select("seq", "per", "cur", "lst", "use", "pts")))
+    assert sent == [(0, 3600, 100, 0, 100, []), (1, 1790, 9, 100, -91, []), (2, 1860, 10, 9, 1, [1800]),
+                    (3, HEARTBEAT, 10, 10, 0, [])]

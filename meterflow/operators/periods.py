@@ -15,6 +15,7 @@ constants and pushes into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -133,6 +134,12 @@ def day_grid(as_of: str | Column, tz: str) -> CalendarGrid:
     return CalendarGrid("day", F.make_date(year - 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)), tz)
 
 
+def days_of(ranges: Iterable[tuple[Column, Column]], tz: str) -> CalendarGrid:
+    """Local days from the earliest to the latest date of some (first, last) date ranges."""
+    first, last = zip(*ranges)
+    return CalendarGrid("day", F.array_min(F.array(*first)), F.array_max(F.array(*last)), tz)
+
+
 def month_grid(as_of: str | Column, tz: str) -> CalendarGrid:
     """The 48 local months from January three years before as_of's local year through December of it."""
     year = _local_year(as_instant(as_of), tz)

@@ -16,7 +16,8 @@ from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
 from meterflow.functions.localtime import as_instant, local_date, local_hour_start, shift_range
 from meterflow.functions.measures import comparison, cost_usd, gallons
 from meterflow.operators import summaries
-from meterflow.operators.reports import select_range, usage_report
+from meterflow.operators.periods import days_of
+from meterflow.operators.reports import report_over_grid, select_range, usage_report
 from meterflow.plans.health import current_meter_reading
 from meterflow.plans.reports import usage_report_billing_cycles
 from meterflow.session import use_utc, work_folder
@@ -39,6 +40,12 @@ def _sites(spark: SparkSession, root: str) -> DataFrame:
     return _usage(spark, root).select("site_id").distinct()
 
 
+def _day_totals(spark: SparkSession, root: str, ranges: dict, tz: str, sites: DataFrame) -> DataFrame:
+    """Gallons of every site over each date range, from a daily report of just the days around them."""
+    daily = report_over_grid(_usage(spark, root), days_of(ranges.values(), tz))
+    return summaries.range_totals(daily, ranges, sites)
+
+
 def _today(as_of: str, tz: str):
     return local_date(as_instant(as_of), tz)
 
@@ -152,8 +159,7 @@ def _compared(df: DataFrame, value: str, baseline: str, prefix: str = "") -> lis
 
 def last_30_days_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Trailing 30-day gallons and cost of each site against the same dates a year earlier."""
-    totals = summaries.range_totals(_report(spark, root, "daily", as_of, tz), _thirty_day_ranges(_today(as_of, tz)),
-                                    _sites(spark, root))
+    totals = _day_totals(spark, root, _thirty_day_ranges(_today(as_of, tz)), tz, _sites(spark, root))
     return totals.select("site_id", "gallons", "last_year_gallons",
                          cost_usd(F.col("gallons")).alias("cost_usd"),
                          *_compared(totals, "gallons", "last_year_gallons"))
@@ -165,8 +171,7 @@ def year_to_date_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
 
     With ``year`` set to an earlier year, that whole year is compared with the year before it.
     """
-    totals = summaries.range_totals(_report(spark, root, "daily", as_of, tz), _ytd_ranges(_today(as_of, tz), year),
-                                    _sites(spark, root))
+    totals = _day_totals(spark, root, _ytd_ranges(_today(as_of, tz), year), tz, _sites(spark, root))
     return totals.select("site_id", F.col("ytd").alias("gallons"), F.col("last_ytd").alias("last_year_gallons"),
                          *_compared(totals, "ytd", "last_ytd"))
 
@@ -178,8 +183,7 @@ def dashboard_scorecards(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     """
     today = _today(as_of, tz)
     sites = _sites(spark, root)
-    day_totals = summaries.range_totals(_report(spark, root, "daily", as_of, tz),
-                                        {**_thirty_day_ranges(today), **_ytd_ranges(today)}, sites)
+    day_totals = _day_totals(spark, root, {**_thirty_day_ranges(today), **_ytd_ranges(today)}, tz, sites)
     _, _, v30 = comparison(F.col("gallons"), F.col("last_year_gallons"), decrease_is_positive=True)
     _, _, vytd = comparison(F.col("ytd"), F.col("last_ytd"), decrease_is_positive=True)
     last24 = last_24_hours_usage(spark, root, as_of, tz).withColumnRenamed("gallons", "last_24h_gallons")

@@ -1,186 +1,50 @@
-"""Per-device stateful streams: debounce switch edges and form publish batches as edges arrive.
-
-Edges and accepted counter overwrites of a device are buffered in Spark's
-state store (``applyInPandasWithState``) until the event-time watermark
-makes them final: an edge is decided once every edge up to its hold's end is
-known, and a batch is emitted once every event up to its close is known.
-Each pulse or batch is therefore emitted exactly once, and the checkpoint
-carries the buffers across restarts.
-
-The watermark trails the newest event by ``lateness``; rows later than that
-are dropped by Spark, so ``lateness`` must cover the
-disorder of the source.  An event-time timeout revisits a quiet device when
-the watermark passes its next decision point.  ``end_of_stream`` writes a
-marker far in the future that moves the watermark past every buffered
-event: the final flush.
+"""Switch edges and counter overwrites collected as they arrive, and the pulses and batches they settle.
+
+Rows may arrive in any order and any time late, so no clock tells when a pulse
+is final.  ``hold_stream`` therefore appends every row to a held table exactly
+once, across micro-batches and restarts; that table is the state of all devices.
+``settled_pulses`` and ``settled_batches`` read it and return what falls between
+two instants.  The caller names an ``until`` up to which all rows have arrived,
+and the next call starts there, so each pulse and batch is returned once.  The
+last call leaves ``until`` out.  A busy device's rows are spread over its days,
+as in the batch jobs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import StructType
 
-from meterflow.config import DEBOUNCE_HOLD_MS
-from meterflow.operators.pulses import counter_fix_checks, walk_consumed
-from meterflow.schemas import COUNTER_FIXES, SWITCH_EDGES
+from meterflow.operators import pulses as ops
 from meterflow.streaming.tables import read_folder
 
-# A device id no meter can have (meter ids are 24 hex characters): rows of it only move time forward.
-END_OF_STREAM = "~end-of-stream~"
-# Event time of the end-of-stream marker.
-END_TIME = "2200-01-01 00:00:00"
-
-_US = 1_000_000
-EDGE, FIX = 0, 1
-
-STATE = StructType([
-    StructField("edge_ts", ArrayType(LongType())), StructField("edge_level", ArrayType(IntegerType())),
-    StructField("prev_level", IntegerType()),
-    StructField("pulse_s", ArrayType(LongType())), StructField("fix_us", ArrayType(LongType())),
-    StructField("prev_close", LongType()), StructField("n_batches", LongType()),
-])
-PULSES_OUT = StructType([StructField("device_id", StringType()), StructField("pulse_time", TimestampType()),
-                         StructField("pulse_second", TimestampType())])
-BATCHES_OUT = StructType([StructField("device_id", StringType()), StructField("batch_no", LongType()),
-                          StructField("close_time", TimestampType()), StructField("n_pulses", LongType()),
-                          StructField("first_pulse", TimestampType()), StructField("last_pulse", TimestampType())])
-
-
-def _resolve_edges(ts: np.ndarray, lv: np.ndarray, prev_level: int, frontier: int, hold_us: int):
-    """Decide the edges whose hold ends before ``frontier``: (pulse times, kept-back edges, new prev level)."""
-    pulses = []
-    i = 0
-    n = len(ts)
-    while i < n and ts[i] + hold_us < frontier:
-        if lv[i] != prev_level:
-            if lv[i] == 0:
-                later = np.flatnonzero(lv[i + 1:] == 1)
-                nxt = ts[i + 1 + later[0]] if len(later) else None
-                if nxt is None or nxt - ts[i] > hold_us:
-                    pulses.append(int(ts[i]) + hold_us)
-            prev_level = int(lv[i])
-        i += 1
-    return pulses, i, prev_level
 
-
-def _device_step(emit_batches: bool, hold_us: int):
-    def step(key, frames, state):
-        device = key[0]
-        if device == END_OF_STREAM:
-            for _ in frames:
-                pass
-            return
-        if state.exists:
-            (edge_ts, edge_lv, prev_level, pulse_s, fix_us, prev_close, n_batches) = state.get
-        else:
-            edge_ts, edge_lv, prev_level, pulse_s, fix_us, prev_close, n_batches = [], [], 1, [], [], None, 0
-        ts = np.asarray(edge_ts or [], dtype=np.int64)
-        lv = np.asarray(edge_lv or [], dtype=np.int64)
-        fixes = np.asarray(fix_us or [], dtype=np.int64)
-        for pdf in frames:
-            e = pdf[pdf["kind"] == EDGE]
-            f = pdf[pdf["kind"] == FIX]
-            ts = np.concatenate([ts, e["t_us"].to_numpy(dtype=np.int64)])
-            lv = np.concatenate([lv, e["level"].to_numpy(dtype=np.int64)])
-            fixes = np.concatenate([fixes, f["t_us"].to_numpy(dtype=np.int64)])
-        # Exact duplicate edges count once; order by (time, level).
-        if len(ts):
-            pairs = np.unique(np.stack([ts, lv], axis=1), axis=0)
-            ts, lv = pairs[:, 0], pairs[:, 1]
-        fixes = np.sort(fixes)
-        # Every event before the watermark has arrived; rows older than it are dropped by Spark.
-        frontier = state.getCurrentWatermarkMs() * 1000
-        new_pulses, used, prev_level = _resolve_edges(ts, lv, int(prev_level), frontier, hold_us)
-        ts, lv = ts[used:], lv[used:]
-        out = []
-        if not emit_batches:
-            out = [(device, p) for p in new_pulses]
-            pulse_list = []
-        else:
-            pulse_list = sorted(list(pulse_s or []) + [p // _US for p in new_pulses])
-            # Every pulse second and overwrite before this whole second is known.
-            known = frontier - hold_us
-            if len(ts):
-                known = min(known, int(ts[0]))
-            known = known // _US * _US
-            walked, consumed = walk_consumed(np.asarray(pulse_list, dtype=np.int64), fixes,
-                                             prev_close=prev_close, frontier_us=known)
-            for close, n, held in walked:
-                n_batches += 1
-                out.append((device, n_batches, close, n, held[0] if held else None, held[-1] if held else None))
-                prev_close = close
-            pulse_list = pulse_list[consumed:]
-            first_open = pulse_list[0] * _US if pulse_list else None
-            keep_from = first_open if first_open is not None else (prev_close if prev_close is not None else 0)
-            fixes = fixes[fixes >= keep_from] if first_open is not None else fixes[fixes >= known]
-        if len(ts) or pulse_list or (emit_batches and len(fixes)):
-            state.update((ts.tolist(), lv.astype(np.int32).tolist(), int(prev_level), list(pulse_list),
-                          fixes.tolist(), prev_close, int(n_batches)))
-            # Revisit when the watermark passes the next decision point.
-            nxt = [int(ts[0]) + hold_us] if len(ts) else []
-            if pulse_list:
-                nxt.append(pulse_list[0] * _US + 60 * _US)
-            if emit_batches and len(fixes):
-                nxt.append(int(fixes[0]))
-            if nxt:
-                state.setTimeoutTimestamp(max(min(nxt) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
-            # Nothing pending: keep the last level (and the last close, for the next heartbeat deadline).
-            state.update(([], [], int(prev_level), [], [], prev_close, int(n_batches)))
-        if out:
-            if emit_batches:
-                yield pd.DataFrame({
-                    "device_id": [o[0] for o in out], "batch_no": [o[1] for o in out],
-                    "close_time": pd.to_datetime([o[2] for o in out], unit="us"),
-                    "n_pulses": [o[3] for o in out],
-                    "first_pulse": pd.to_datetime([o[4] for o in out], unit="s"),
-                    "last_pulse": pd.to_datetime([o[5] for o in out], unit="s")})
-            else:
-                times = pd.to_datetime([o[1] for o in out], unit="us")
-                yield pd.DataFrame({"device_id": [o[0] for o in out], "pulse_time": times,
-                                    "pulse_second": times.floor("s")})
-    return step
+def hold_stream(spark: SparkSession, source: str, schema: StructType, held: str, checkpoint: str,
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append the rows of files landing in ``source`` to the Parquet table ``held``, each once."""
+    rows = read_folder(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    writer = rows.writeStream.format("parquet").option("path", held).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
-def _events(spark: SparkSession, edges_folder: str, fixes_folder: str | None, lateness: str) -> DataFrame:
-    edges = read_folder(spark, edges_folder, SWITCH_EDGES).select(
-        "device_id", F.col("ts").alias("time"), F.col("level"), F.lit(EDGE).alias("kind"))
-    events = edges
-    if fixes_folder is not None:
-        fixes = counter_fix_checks(read_folder(spark, fixes_folder, COUNTER_FIXES))
-        fixes = fixes.where(F.col("reason").isNull() | (F.col("device_id") == END_OF_STREAM)).select(
-            "device_id", F.col("called_at").alias("time"), F.lit(None).cast("int").alias("level"),
-            F.lit(FIX).alias("kind"))
-        events = edges.unionByName(fixes)
-    return events.withWatermark("time", lateness).select(
-        "device_id", "time", "level", "kind", F.unix_micros("time").alias("t_us"))
+def _between(rows: DataFrame, time: str, since: str | None, until: str | None) -> DataFrame:
+    """Rows from the second of ``since`` to before the second of ``until`` (UTC)."""
+    for bound, keep in ((since, F.col(time).__ge__), (until, F.col(time).__lt__)):
+        if bound is not None:
+            rows = rows.where(keep(F.date_trunc("second", F.to_timestamp(F.lit(bound)))))
+    return rows
 
 
-def device_stream(spark: SparkSession, edges_folder: str, fixes_folder: str | None, sink: str, checkpoint: str,
-                  emit_batches: bool, lateness: str = "0 seconds", hold_ms: int = DEBOUNCE_HOLD_MS,
-                  available_now: bool = True) -> StreamingQuery:
-    """Debounced pulses (or, with ``emit_batches``, publish batches) of the edge stream, appended to ``sink``."""
-    events = _events(spark, edges_folder, fixes_folder, lateness)
-    out = BATCHES_OUT if emit_batches else PULSES_OUT
-    stepped = events.groupBy("device_id").applyInPandasWithState(
-        _device_step(emit_batches, hold_ms * 1000), out, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (stepped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def settled_pulses(edges: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Debounced pulses of the held ``edges`` with ``since`` <= pulse_time < ``until``."""
+    return _between(ops.debounce(edges), "pulse_time", since, until)
 
 
-def end_of_stream(spark: SparkSession, edges_folder: str, fixes_folder: str | None = None) -> None:
-    """Write the end-of-stream marker into the source folders, so the next run flushes every device."""
-    marker = spark.createDataFrame([(END_OF_STREAM,)], "device_id string").select(
-        "device_id", F.to_timestamp(F.lit(END_TIME)).alias("ts"), F.lit(1).alias("level"))
-    marker.coalesce(1).write.mode("append").parquet(edges_folder)
-    if fixes_folder is not None:
-        marker.select("device_id", F.col("ts").alias("called_at"), F.lit("0").alias("argument")) \
-            .coalesce(1).write.mode("append").parquet(fixes_folder)
+def settled_batches(edges: DataFrame, fixes: DataFrame, since: str | None = None,
+                    until: str | None = None) -> DataFrame:
+    """Publish batches of the held ``edges`` and overwrite requests with ``since`` <= close_time < ``until``."""
+    batches = ops.publish_batches(ops.debounce(edges), ops.accepted_fixes(fixes)).select(*ops.BATCH_COLUMNS)
+    return _between(batches, "close_time", since, until)

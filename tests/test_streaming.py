@@ -1,9 +1,12 @@
-"""The per-device streams equal the batch jobs across micro-batches, a restart and the final flush."""
+"""What the device streams settle equals the batch jobs, whatever order rows arrive in."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from meterflow.operators import pulses as ops
 from meterflow.schemas import COUNTER_FIXES, SWITCH_EDGES
 from meterflow.streaming import devices
@@ -33,45 +36,42 @@ def _fixes():
     return [("dev-a", datetime(2024, 3, 1, 8, 0, 10, 500000), "1000"), ("dev-b", datetime(2024, 3, 1, 8, 0, 20), "-5")]
 
 
-def _run(spark, tmp_path, emit_batches, lateness="0 seconds"):
-    edges = spark.createDataFrame(_edges(), SWITCH_EDGES)
-    fixes = spark.createDataFrame(_fixes(), COUNTER_FIXES)
-    src_e, src_f = str(tmp_path / "edges"), str(tmp_path / "fixes")
-    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
-    first = edges.where("ts < '2024-03-01 10:00:00'")
-    # Rows inside one file come in reverse order; files come in time order.
-    first.orderBy(edges.ts.desc()).coalesce(1).write.mode("append").parquet(src_e)
-    fixes.coalesce(1).write.mode("append").parquet(src_f)
-
-    def run():
-        devices.device_stream(spark, src_e, src_f if emit_batches else None, sink, checkpoint,
-                              emit_batches, lateness=lateness).awaitTermination()
-
-    run()
-    edges.where("ts >= '2024-03-01 10:00:00'").coalesce(1).write.mode("append").parquet(src_e)
-    run()
-    devices.end_of_stream(spark, src_e, src_f if emit_batches else None)
-    run()
-    out = devices.BATCHES_OUT if emit_batches else devices.PULSES_OUT
-    return spark.read.schema(out).parquet(sink), edges, fixes
-
-
-def test_stream_debounce_equals_batch(spark, tmp_path):
-    streamed, edges, _ = _run(spark, tmp_path, emit_batches=False)
-    expected = ops.debounce(edges)
-    assert sorted(spark_rows(streamed)) == sorted(spark_rows(expected))
-    assert len(spark_rows(expected)) > 25
-
-
-def test_stream_batches_equal_batch(spark, tmp_path):
-    streamed, edges, fixes = _run(spark, tmp_path, emit_batches=True)
-    expected = ops.publish_batches(ops.debounce(edges), ops.accepted_fixes(fixes)).select(*ops.BATCH_COLUMNS)
-    got, want = sorted(spark_rows(streamed), key=str), sorted(spark_rows(expected), key=str)
-    assert got == want
-    assert any(r[3] == 0 for r in want) and any(r[3] == 20 for r in want)
-
-
-def test_stream_batches_with_lateness(spark, tmp_path):
-    streamed, edges, fixes = _run(spark, tmp_path, emit_batches=True, lateness="30 minutes")
-    expected = ops.publish_batches(ops.debounce(edges), ops.accepted_fixes(fixes)).select(*ops.BATCH_COLUMNS)
-    assert sorted(spark_rows(streamed), key=str) == sorted(spark_rows(expected), key=str)
+@pytest.fixture(scope="module")
+def held(spark, tmp_path_factory):
+    """Edges and requests held by streams that each ran twice, over halves dealt by a hash."""
+    folder = tmp_path_factory.mktemp("held")
+    tables = []
+    for name, rows, schema in (("edges", _edges(), SWITCH_EDGES), ("fixes", _fixes(), COUNTER_FIXES)):
+        table = spark.createDataFrame(rows, schema)
+        for half in (0, 1):
+            table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) == half).write.mode("append").parquet(f"{folder}/{name}")
+            devices.hold_stream(spark, f"{folder}/{name}", schema, f"{folder}/held-{name}",
+                                f"{folder}/checkpoint-{name}").awaitTermination()
+        tables.append((spark.read.schema(schema).parquet(f"{folder}/held-{name}"), table))
+    return tables
+
+
+def test_settled_pulses_equal_batch(held):
+    (edges, sent), _ = held
+    expected = sorted(spark_rows(ops.debounce(sent)))
+    assert len(expected) > 25
+    assert sorted(spark_rows(devices.settled_pulses(edges))) == expected
+
+
+def test_settled_batches_equal_batch(held):
+    (edges, sent), (fixes, requests) = held
+    expected = ops.publish_batches(ops.debounce(sent), ops.accepted_fixes(requests)).select(*ops.BATCH_COLUMNS)
+    expected = sorted(spark_rows(expected), key=str)
+    assert sorted(spark_rows(devices.settled_batches(edges, fixes)), key=str) == expected
+    assert any(r[3] == 0 for r in expected) and any(r[3] == 20 for r in expected)
+
+
+@pytest.mark.parametrize("until", ["2024-03-01 08:00:21", "2024-03-01 08:00:50.2", "2024-03-01 10:00:00"])
+def test_each_is_settled_once_by_the_rows_before(held, until):
+    (edges, _), (fixes, _) = held
+    known, asked = edges.where(F.col("ts") < until), fixes.where(F.col("called_at") < until)
+    pulses = spark_rows(devices.settled_pulses(known, until=until)) + spark_rows(devices.settled_pulses(edges, since=until))
+    assert sorted(pulses) == sorted(spark_rows(devices.settled_pulses(edges)))
+    batches = (spark_rows(devices.settled_batches(known, asked, until=until))
+               + spark_rows(devices.settled_batches(edges, fixes, since=until)))
+    assert sorted(batches, key=str) == sorted(spark_rows(devices.settled_batches(edges, fixes)), key=str)

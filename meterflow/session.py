@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark drop a query's shuffle files when the query ends, not when its driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app: str = "meterflow", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -77,9 +80,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Used where one intermediate result feeds several branches of a job: its
     plan runs once, the lineage is cut (so a lost executor re-reads the
     written files instead of recomputing from the raw tables), later plans
-    stay small, and later reads prune columns.
+    stay small, and later reads prune columns.  The shuffle files behind the result
+    are dropped as soon as it is written.
     """
     spark = df.sparkSession
     folder = work_folder(spark, name)
-    df.write.mode("errorifexists").parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)

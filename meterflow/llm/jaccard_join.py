@@ -35,6 +35,8 @@ TELLING_SHINGLES = 3
 LONG_LIST = 64
 #: Shingles that one task searches at once.
 UNIT_SHINGLES = 1_000_000
+#: Rows of parts from which on a task hands them over.
+PART_ROWS = 500_000
 
 
 def size_class(n: int) -> int:
@@ -83,6 +85,15 @@ def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def part_rows(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    """One row per part, of sets given as node, number of parts that linked sets share, and part hashes."""
+    nodes, shared, found = zip(*held)
+    sizes = [len(x) for x in found]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(np.array(nodes, np.int64), sizes)), pa.array(np.repeat(np.array(shared, np.int32), sizes)),
+         pa.array(signed(np.concatenate(found)))], names=["node", "shared", "part"])
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of set numbers that connect all sets linked at ``percent``; sets are sorted hash arrays.
 
@@ -155,22 +166,36 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingles(x, words)) for x in word_hashes(batch.column(1))]
-            sums = [np.array([mix(x).sum(dtype=np.uint64) for x in (own, own ^ np.uint64(0x5555))]) for own in sets]
-            sums = signed(np.array(sums, np.uint64).reshape(-1, 2))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                 pa.array([signed(part_hashes(x, percent)) for x in sets], pa.list_(pa.int64())),
-                 pa.array([shared_parts(size_class(len(x)), percent) if len(x) else 0 for x in sets], pa.int32())],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "parts", "shared"])
-
-    sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, shared int"), "shingle-parts")
+            sums = []
+            for own in (np.unique(shingles(x, words)) for x in word_hashes(batch.column(1))):
+                sums.append([len(own), *(mix(x).sum(dtype=np.uint64) for x in (own, own ^ np.uint64(0x5555)))])
+            sums = signed(np.array(sums, np.uint64).reshape(-1, 3))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(sums[:, k]) for k in range(3))],
+                                             names=["doc_id", "n_shingles", "set_a", "set_b"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [], 0
+            for node, own in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1))):
+                own = np.unique(shingles(own, words))
+                found = part_hashes(own, percent)
+                held.append((node, shared_parts(size_class(len(own)), percent) if len(own) else 0, found))
+                size += len(found)
+                if size >= PART_ROWS:
+                    yield part_rows(held)
+                    held, size = [], 0
+            if size:
+                yield part_rows(held)
+
+    sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long"), "shingle-sets")
     sets = sketched.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"))
-    copies = sketched.drop("parts", "shared").join(sets, ["set_a", "set_b", "n_shingles"]).where("doc_id != node").select("doc_id")
-    nodes = join_small(sketched.where("doc_id is not null"), copies, "doc_id", "left_anti")
-    parts = nodes.select(F.col("doc_id").alias("node"), "shared", F.explode("parts").alias("part"))
-    lists = parts.groupBy("part").agg(F.count("*").alias("entries"), F.min("node").alias("least")).where("entries > 1")
+    copies = sketched.join(sets, ["set_a", "set_b", "n_shingles"]).where("doc_id != node").select("doc_id")
+    nodes = join_small(rows.where("doc_id is not null"), materialize(copies, "set-copies"), "doc_id", "left_anti")
+    # Parts take more room than the texts they come from, so they are cut anew where they are needed and never stored.
+    parts = nodes.mapInArrow(cut, "node long, shared int, part long")
+    lists = parts.groupBy("part").agg(F.count("*").alias("entries")).where("entries > 1")
     entries = materialize(parts.join(lists, "part"), "shared-parts")
+    entries = entries.join(entries.groupBy("part").agg(F.min("node").alias("least")), "part")
     vague = (F.col("entries") > LONG_LIST) | (F.col("part") % 2 != 0)
     bound = entries.where(vague).groupBy("node").agg(F.count("*").alias("n"), F.min("shared").alias("shared")).where("n >= shared")
     common = entries.where(vague).join(bound, "node", "left_semi").select("node", "part")
@@ -197,7 +222,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 
     searched = join_small(rows, units, "doc_id").select(F.explode("units").alias("unit"), "doc_id", "text")
     linked = connected_components(searched.groupBy("unit").applyInArrow(search, "a long, b long"))
-    joined = sketched.drop("parts", "shared").join(sets, ["set_a", "set_b", "n_shingles"]).join(linked, "node", "left")
+    joined = sketched.join(sets, ["set_a", "set_b", "n_shingles"]).join(linked, "node", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("node")), "doc_id").alias("component_id"))
 
 

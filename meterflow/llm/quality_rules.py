@@ -122,10 +122,13 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
 def judge(documents: DataFrame, labels: DataFrame, keep: str = "*") -> DataFrame:
     """The measures of each row of ``documents`` with ``base_failed`` and ``kept``; ``row`` has its own columns, or only ``keep``.
 
-    ``documents`` needs ``doc_id``, may have ``lang``, and is written once with its measures.
+    ``documents`` needs ``doc_id`` and may have ``lang``.  Cutoffs take the measures of labelled
+    documents alone, so the corpus itself is never stored again.
     """
-    measured = materialize(measure(documents, keep), "measured")
-    judged = join_small(measured, certified_cutoffs(measured, labels), "stratum", "left").withColumn("base_failed", base_failed())
+    known = labels.select(F.col("doc_id").cast("long").alias("__doc")).distinct()
+    labelled = join_small(documents, known, F.col("doc_id").cast("long") == F.col("__doc"), "left_semi")
+    cutoffs = certified_cutoffs(materialize(measure(labelled, "doc_id"), "labelled-measures"), labels)
+    judged = join_small(measure(documents, keep), materialize(cutoffs, "cutoffs"), "stratum", "left").withColumn("base_failed", base_failed())
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(severity() < F.col("cutoff"), F.lit(True)))
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from meterflow.llm.components import join_small
 from meterflow.llm.words import mix, signed, word_hashes
 
-#: Word positions that a seed keeps (1) or ignores (0).
-MASKS = ("1110101", "1101011", "110010101")
+#: Word positions that a seed keeps (1) or ignores (0).  However its replaced words lie, each overlap of 11 words or
+#: more with ``SAME_PERCENT`` equal ones has a seed of these.
+MASKS = ("11111", "111011", "1101011")
 #: Words in an overlap, or in all of a shorter benchmark item, from which a document counts as contaminated.
 OVERLAP_WORDS = 13
-#: Least share of equal words in an overlap, in percent; also the least share of the words above.
+#: Least share of equal words in an overlap, in percent.
 SAME_PERCENT = 80
 #: Long words in the bit table of benchmark seeds that every task gets (4 MB whatever the benchmark's size).
 TABLE_WORDS = 1 << 19
@@ -42,27 +43,39 @@ def spaced_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes), np.concatenate(starts)) if hashes else (np.zeros(0, np.uint64), np.zeros(0, int))
 
 
+def longest_similar(same: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch with ``SAME_PERCENT`` in 100 equal words or more.
+
+    A different word costs as much as the equal words that the percentage asks for
+    it, so these are the stretches over which the running total doesn't fall.
+    """
+    total = np.concatenate([[0], np.cumsum(np.where(same, 100 - SAME_PERCENT, -SAME_PERCENT))])
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first total that is no higher
+    end = int(np.argmax(np.arange(len(total)) - starts))
+    return int(starts[end]), end
+
+
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start in the document, words and equal words of the best overlap, the item's first word lying at ``shift``.
+    """Start, words and equal words of the longest overlap, the item's first word lying at ``shift`` in the document.
 
-    A different word costs as much as the equal words that ``SAME_PERCENT`` asks for it.
+    Item words before or after the document's text count as different ones, so the start can be negative.
     """
     first, last = max(0, shift), min(len(document), shift + len(item))
-    same = document[first:last] == item[first - shift : last - shift]
-    total = np.concatenate([[0], np.cumsum(np.where(same, 100 - SAME_PERCENT, -SAME_PERCENT))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    start = int(np.flatnonzero(total[: end + 1] == lowest[end])[-1])
-    return first + start, end - start, int(same[start:end].sum())
+    same = np.zeros(len(item), bool)
+    same[first - shift : last - shift] = document[first:last] == item[first - shift : last - shift]
+    start, end = longest_similar(same)
+    return shift + start, end - start, int(same[start:end].sum())
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word``, ``n_words`` and ``n_same`` of each benchmark passage in a document.
 
     Words are compared with A-Z as a-z.  A passage counts from ``OVERLAP_WORDS``
-    words on (or the words of a shorter item), of which ``SAME_PERCENT`` in 100 may
-    do; per document and item the longest one is returned.  Items shorter than the
-    shortest mask, and rows without id or text, match nothing.  Other columns are ignored.
+    words on (or all words of a shorter item), of which ``SAME_PERCENT`` in 100 must
+    be equal; per document and item the one with the most equal words is returned.  Where the
+    document begins or ends within an item, the missing words count as different and aren't
+    part of ``n_words``.  Items shorter than the shortest mask, and rows without id or text,
+    match nothing.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null").distinct()
@@ -110,8 +123,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for k, words in enumerate(word_hashes(batch.column("text"))):
                 item = batch.column("item_words")[k].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 start, size, same = overlap(words, item, batch.column("shift")[k].as_py())
-                if 100 * size >= SAME_PERCENT * min(len(item), OVERLAP_WORDS):
-                    rows.append((batch.column("doc_id")[k].as_py(), batch.column("item_id")[k].as_py(), start, size, same))
+                if size >= min(len(item), OVERLAP_WORDS):
+                    begin, end = max(0, start), min(len(words), start + size)
+                    rows.append((batch.column("doc_id")[k].as_py(), batch.column("item_id")[k].as_py(), begin, end - begin, same))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                  names=["doc_id", "item_id", "start_word", "n_words", "n_same"])

@@ -110,6 +110,22 @@ def test_benchmark_passage_with_replaced_words_is_found(spark, docs):
     assert [(r.doc_id, r.item_id) for r in found] == [(100, 1)] and found[0].n_words > 35
 
 
+def test_benchmark_passage_is_found_wherever_a_fifth_of_its_words_is_replaced(spark):
+    item, longer = made_up(13, 30).split(), made_up(45, 31).split()
+    texts = [[*item[:k], "changed", *item[k + 1 :]] for k in range(13)]
+    texts += [["changed" if k % 5 == first else w for k, w in enumerate(longer)] for first in range(5)]
+    few = len(texts)
+    texts += [["changed" if k in (2, 6, 10) else w for k, w in enumerate(item)]]  # too many of 13
+    rows = [(k, " ".join([made_up(30, 50 + k), *words, made_up(30, 90 + k)])) for k, words in enumerate(texts)]
+    rows.append((few + 1, " ".join(longer[-11:] + made_up(30, 32).split())))  # begins within the item
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(longer))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert set(found) == {(k, 1 if k < 13 else 2) for k in range(few)} | {(few + 1, 2)}
+    assert all(found[k, 1].n_same == 12 and found[k, 1].n_words == 13 for k in range(13))
+    assert all(found[k, 2].n_words == 45 and found[k, 2].n_same == 36 for k in range(13, few))
+    assert found[few + 1, 2].start_word == 0 and found[few + 1, 2].n_same == 11
+
+
 def test_line_runs_keep_their_first_copy(docs, texts):
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found[4].text == texts[4] and found[5].text == "" and found[0].text is None

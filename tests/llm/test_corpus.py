@@ -133,6 +133,18 @@ def test_line_runs_keep_their_first_copy(docs, texts):
     assert found[8].text == texts[8] and found[10].text == texts[10]
 
 
+def test_single_repeated_lines_go_if_long_or_common(spark):
+    long, common, chance = " ".join(made_up(20, 60).split()), "All rights reserved.", "So it is."
+    rows = []
+    for k in range(30):
+        own = made_up(20, 200 + k).split("\n")
+        rows.append((k, "\n".join(["}", own[0], *[long] * (k in (3, 9)), own[1], *[common] * (k % 2), *[chance] * (k in (4, 8))])))
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        gone = [line for line, first in ((long, 3), (common, 1)) if k > first and line in text]
+        assert found[k].text == "\n".join(line for line in text.split("\n") if line not in gone) and found[k].removed_lines == len(gone)
+
+
 def test_fuzzy_passage_points_at_first_document(spark):
     passage = made_up(120, 20)
     rows = [(1, made_up(90, 21) + "\n" + passage), (2, made_up(200, 22)), (3, changed(passage, 25) + "\n" + made_up(70, 23)), (4, None), (5, "")]

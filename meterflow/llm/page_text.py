@@ -135,8 +135,9 @@ def _slots(layout: str, first: str) -> dict[int, int]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages``, which needs those ids and ``html``.
 
-    Blocks are joined by line feeds.  Where a page marks its article, the text is what
-    lies in it; else it is what isn't template.  A null or empty page has an empty
+    Blocks are joined by line feeds.  The text is what isn't template, in and outside a
+    marked article.  Where that can't be told, because the host has too few pages or the block
+    stands in no slot of its layout, a page that marks its article keeps only what lies in it.  A null or empty page has an empty
     text; a page without host is read by itself.  Other columns are ignored, and
     rows may repeat.
     """
@@ -153,8 +154,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
             found = []
             for host, html, first in zip(*(batch.column(k).to_pylist() for k in ("host", "html", "layout"))):
                 layout, blocks = page_blocks(html)
-                if any(inside for *_, inside in blocks):
-                    continue  # its article is marked
                 slots, texts = _slots(json.dumps(layout), first), {}
                 for text, slot, _ in blocks:
                     texts[slots.get(slot)] = texts.get(slots.get(slot), "") + "\n" + text
@@ -168,8 +167,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     slots = join_small(hosted, first, "host", values="length(layout) / 8").mapInArrow(texts_by_slot, "host string, slot int, text string")
     hashed = slots.select("host", "slot", F.xxhash64("text").alias("text"))
     constant = hashed.groupBy("host", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"))
-    varied = constant.groupBy("host").agg(F.max(F.col("low") != F.col("high")).alias("varied"), F.collect_set(
-        F.when((F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES), F.col("slot"))).alias("template")).where("varied")
+    varied = constant.groupBy("host").agg(F.max(F.col("low") != F.col("high")).alias("varied"), F.max("n").alias("pages"), F.collect_set(
+        F.when((F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES), F.col("slot"))).alias("template")).where(f"varied and pages >= {TEMPLATE_PAGES}")
     wrappers = first.join(varied.select("host", "template"), "host")
 
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +176,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, first, template in zip(*(batch.column(k).to_pylist() for k in ("html", "layout", "template"))):
                 layout, blocks = page_blocks(html)
-                if any(inside for *_, inside in blocks):
-                    blocks = [block for block in blocks if block[2]]
-                elif template:
-                    slots = _slots(json.dumps(layout), first)
-                    blocks = [block for block in blocks if slots.get(block[1]) not in template]
+                slots = _slots(json.dumps(layout), first) if template is not None else {}
+                marked = any(inside for *_, inside in blocks)
+                blocks = [(text, slot, inside) for text, slot, inside in blocks
+                          if (slots[slot] not in template if slot in slots else inside or not marked)]
                 texts.append("\n".join(text for text, *_ in blocks))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

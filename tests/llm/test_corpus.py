@@ -173,6 +173,13 @@ def test_page_text(spark):
     assert found == {k: f"Salt & sea {k}\nOne two three\nFour {k}" for k in range(4)} | {9: "", 10: "", 11: "T\nx<y"}
 
 
+def test_template_is_learned_on_pages_that_mark_an_article(spark):
+    page = "<body><div class=story>Story %d</div><article><h3>Teaser %d</h3><div class=note>Read more of our stories</div></article></body>"
+    pages = [(k, "http://c.example/%d" % k, page % (k, k)) for k in range(4)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Story {k}\nTeaser {k}" for k in range(4)}
+
+
 def test_weak_credentials_need_complementary_parts(spark):
     # Made-up credentials for the test.
     key, secret = "AKIA" + "ABCDEFGH12345678", "Ab1/" * 10

@@ -26,7 +26,7 @@ TEMPLATE_PAGES = 3
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe|svg|template)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-z!?][^>]*(?:>|\Z)""", re.I | re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand on lines of their own.
@@ -37,9 +37,22 @@ LEFT_OUT = set("head nav footer aside form menu button select dialog object".spl
 LEFT_OUT_NAMES = set("""ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice popup promo promotion
     related replies search share sharing sidebar signup skip social sponsor sponsored subscribe widget""".split())
+#: Words that say nothing of an element's purpose, so that "site-footer" is a footer but "no-sidebar" isn't a sidebar.
+PLAIN_NAMES = set("""area bar bottom box block body btn button container count form global header inner item items left links list main
+    inline message page panel primary right secondary section site slot text thread title top unit widgets wrap wrapper""".split())
 ARTICLE = {"article", "main"}
 
 
+@lru_cache(65536)
+def names_purpose(value: str) -> bool:
+    """Whether one of the names in a class, id or role is that of an element to leave out."""
+    for name in value.split():
+        words = {word.lower() for word in _NAME.findall(name)}
+        if words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | PLAIN_NAMES:
+            return True
+    return False
+
+
 def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
     """The page's layout and its text blocks (text, slot, whether in an article) in page order.
 
@@ -47,7 +60,8 @@ def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
     Siblings with the same label are one node, so a list of any length is one slot.
     """
     layout: list = ["", [], 0]
-    stack = [("", layout, False, False)]  # tag, node, left out, in an article
+    stack = [("", layout, 0, False)]  # tag, node, left out (1 for a name, 2 for its kind, -1 for an article within a name), in an article
+    marks, within = set(), []  # kinds of article marks so far; for each block, whether it is of an article within a name
     nodes, blocks, words = 1, [], []
     at = 0
 
@@ -55,10 +69,11 @@ def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
         text = " ".join("".join(words).split())
         if text:
             blocks.append((text, stack[-1][1][2], stack[-1][3]))
+            within.append(stack[-1][2] < 0)
         words.clear()
 
     def read(text: str) -> None:
-        if text and not stack[-1][2]:
+        if text and stack[-1][2] <= 0:
             words.append(unescape(text) if "&" in text else text)
 
     for token in _TOKEN.finditer(html):
@@ -84,11 +99,14 @@ def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
         if tag == "li" and stack[-1][0] == "li":
             stack.pop()
         _, parent, out, inside = stack[-1]
-        names, label = set(), tag
+        names, label, named = set(), tag, False
         if token["rest"]:
-            found = _ATTRIBUTE.findall(token["rest"])
-            names = {n.lower() for _, *values in found for value in values for n in _NAME.findall(value)}
-            out = out or any(name.lower() == "hidden" for name, *_ in found)
+            found = [(name.lower(), a or b or c) for name, a, b, c in _ATTRIBUTE.findall(token["rest"])]
+            values = [value for name, value in found if name in ("class", "id", "role")]
+            names = {n.lower() for value in values for n in _NAME.findall(value)}
+            named = tag not in ("html", "body") and any(map(names_purpose, values))
+            if any(name == "hidden" for name, _ in found):
+                out = 2
             label = ".".join([tag, *sorted(names)])
         node = next((child for child in parent[1] if child[0] == label), None)
         if node is None:
@@ -96,10 +114,19 @@ def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
             nodes += 1
             parent[1].append(node)
         inside = inside or tag in ARTICLE
-        out = out or tag in LEFT_OUT or tag == "header" and not inside or tag not in ("html", "body") and bool(names & LEFT_OUT_NAMES)
+        if tag in LEFT_OUT or tag == "header" and not inside:
+            out = 2
+        elif tag in ARTICLE and tag not in marks and out < 2:
+            out = -1 if out or named else 0
+            marks.add(tag)
+        elif named:
+            out = max(out, 1)
         stack.append((tag, node, out, inside))
     read(html[at:])
     close_block()
+    # No name drops the article, which has most of the page's text; a teaser or comment has less.
+    if 2 * sum(len(text) for (text, *_), named in zip(blocks, within) if named) <= sum(len(text) for text, *_ in blocks):
+        blocks = [block for block, named in zip(blocks, within) if not named]
     return layout, blocks
 
 

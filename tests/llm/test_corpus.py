@@ -180,6 +180,15 @@ def test_template_is_learned_on_pages_that_mark_an_article(spark):
     assert found == {k: f"Story {k}\nTeaser {k}" for k in range(4)}
 
 
+@pytest.mark.parametrize("opening", [
+    '<article style="overflow:hidden">', '<article aria-hidden="false">', '<article title="A hidden valley">', '<article class="post no-sidebar">',
+    '<div class="has-sidebar"><article>', '<div class="widget"><article>', '<div data-class="menu">', '<article class="comment">'])
+def test_harmless_attributes_keep_the_article(opening):
+    page = f"<body>{opening}<p>Story</p><p hidden>secret</p><div class='site-footer cols'>foot</div></article></div><div class=comment-list><article>Nice</article></div>"
+    blocks = [text for text, *_ in page_text.page_blocks(page)[1]]
+    assert blocks == ["Story"]
+
+
 def test_weak_credentials_need_complementary_parts(spark):
     # Made-up credentials for the test.
     key, secret = "AKIA" + "ABCDEFGH12345678", "Ab1/" * 10

@@ -80,14 +80,15 @@ def find_credentials(documents: DataFrame) -> DataFrame:
 
     linked = None
     for kind, (_, needed) in WEAK.items():
-        weak = parts(kind, F.array((F.col(f"{kind}.start") / SCOPE).cast("int")))
+        weak = found.select("doc_id", "text_id", F.explode(kind).alias(kind)).distinct()
+        bins = F.sequence((F.col(f"{kind}.start") / SCOPE).cast("int"), (F.col(f"{kind}.end") / SCOPE).cast("int"))
         for other in needed:
             # A part reaches every bin that begins within its scope, so a join on bins finds all neighbours.
             reach = F.sequence(((F.greatest(F.col(f"{other}.start") - SCOPE, F.lit(0)) - SCOPE) / SCOPE).cast("int"), ((F.col(f"{other}.end") + SCOPE) / SCOPE).cast("int"))
             near = (F.col(f"{other}.start") <= F.col(f"{kind}.end") + SCOPE) & (F.col(f"{other}.end") >= F.col(f"{kind}.start") - SCOPE)
             theirs = parts(other, reach).select(F.col("doc_id").alias("other_doc"), F.col("text_id").alias("other_text"), F.col("bin").alias("other_bin"), other)
             same = F.col("doc_id").eqNullSafe(F.col("other_doc")) & (F.col("text_id") == F.col("other_text")) & (F.col("bin") == F.col("other_bin"))
-            weak = weak.join(theirs, same & near, "left_semi")
+            weak = weak.withColumn("bin", F.explode(bins)).join(theirs, same & near, "left_semi").drop("bin").distinct()
         weak = weak.select("doc_id", "text_id", F.col(kind).alias("span"))
         linked = weak if linked is None else linked.union(weak)
     linked = linked.groupBy("doc_id", "text_id").agg(F.collect_set("span").alias("linked")).select(

@@ -200,6 +200,14 @@ def test_weak_credentials_need_complementary_parts(spark):
     assert [(s.start, s.end) for s in found[4].assign] == [(0, 24)] and len(found[4].hex) == 1
 
 
+def test_long_address_is_linked_with_the_key_at_its_end(spark):
+    # Made-up credentials for the test.
+    key, secret = "AKIA" + "ABCDEFGH12345678", "Ab1/" * 10
+    text = "https://s3.example.com/?q=" + "x-" * 600 + "&id=" + key + " " + secret
+    found = credentials.find_credentials(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert sorted((s.kind, s.start) for s in found.linked) == [(3, text.index(secret)), (4, 0)]
+
+
 def test_quality_measures_and_guarantee(spark, docs, texts):
     measured = {r.doc_id: r for r in quality_rules.measure(docs).select("row.doc_id", *quality_rules.COUNTS).collect()}
     for doc, text in texts.items():

@@ -9,13 +9,14 @@ No summary collects to the driver.
 * ``roll_up``: sum a finer report into a coarser grain by label prefix
 * ``merge_reports``: one-way upsert of a fresher report into a stored one
 * ``range_totals``: gallons of each site over several local date ranges in one pass
+* ``moving_totals``: the same for the range before every date, from running sums
 * ``year_view``: twelve calendar months per site with this year, last year and
   the seasonal average, from one aggregation of the monthly report
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.config import MERGE_EPSILON
@@ -94,6 +95,34 @@ def range_totals(daily: DataFrame, ranges: dict[str, tuple[Column, Column]], sit
     return joined.select("site_id", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in ranges])
 
 
+def moving_totals(daily: DataFrame, sites: DataFrame, first: Column, last: Column, days: int = 30) -> DataFrame:
+    """Gallons of every site over the ``days`` local dates up to each ``end_date`` from ``first`` to ``last``.
+
+    ``last_year_gallons`` covers the range with both ends moved back a calendar
+    year, so ``daily`` must reach back that far.  Per site, one running sum over a
+    calendar without gaps gives both: a range is the difference of the sums at its
+    two ends, so no day is added up again for each range that holds it.  Sums are
+    decimal, so that a range without usage is exactly 0.  A site's calendar is one
+    array, whose length depends on the dates only.
+    """
+    begin = F.date_sub(F.add_months(F.date_sub(first, days - 1), -12), 1)
+    used = daily.select("site_id", F.to_date("label").alias("day"), F.col("usage_liters").cast("decimal(28,5)").alias("liters"))
+    calendar = sites.select("site_id", F.explode(F.sequence(begin, last)).alias("day"), F.lit(0).cast("decimal(28,5)").alias("liters"))
+    by_day = used.unionByName(calendar).groupBy("site_id", "day").agg(F.sum("liters").alias("liters"))
+    running = F.sum("liters").over(Window.partitionBy("site_id").orderBy("day"))
+    sums = by_day.where((F.col("day") >= begin) & (F.col("day") <= last)).withColumn("total", running).groupBy("site_id").agg(
+        F.array_sort(F.collect_list(F.struct("day", "total"))).alias("sums"))
+
+    def upto(date: Column) -> Column:
+        return F.get(F.col("sums.total"), F.date_diff(date, begin))
+
+    end, start = F.col("end_date"), F.date_sub("end_date", days - 1)
+    year_ago = upto(F.add_months(end, -12)) - upto(F.date_sub(F.add_months(start, -12), 1))
+    return sums.select("site_id", "sums", F.explode(F.sequence(first, last)).alias("end_date")).select(
+        "site_id", "end_date", gallons((upto(end) - upto(F.date_sub(start, 1))).cast("double")).alias("gallons"),
+        gallons(year_ago.cast("double")).alias("last_year_gallons"))
+
+
 def minute_totals(minutely: DataFrame, start: Column, end: Column, sites: DataFrame) -> DataFrame:
     """Gallons of every site in ``sites`` over minutely rows with start <= period_start < end; 0 if none."""
     inside = (F.col("period_start") >= start) & (F.col("period_start") < end)

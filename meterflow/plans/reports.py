@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
-from meterflow.operators.reports import report_over_periods, usage_report
+from meterflow.operators.periods import grid_for
+from meterflow.operators.reports import report_over_grid, report_over_periods, usage_report
 from meterflow.plans.ingest import usage_rows_of
 from meterflow.session import use_utc, work_folder
+from meterflow.schemas import USAGE
 from meterflow.sources.tables import read_table
+from meterflow.sources.warehouse import read_stored
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +43,14 @@ def usage_report_monthly(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     return usage_report(_usage(spark, root), "monthly", as_of, tz)
 
 
+def stored_usage_report(spark: SparkSession, path: str, kind: str = "daily", as_of: str = DEFAULT_AS_OF,
+                        tz: str = DEFAULT_TZ) -> DataFrame:
+    """A report over a warehouse usage table at ``path``; only dates that the report covers are read."""
+    use_utc(spark)
+    grid = grid_for(kind, as_of, tz)
+    return report_over_grid(read_stored(spark, path, USAGE, "time_end", since=grid.range_start), grid)
+
+
 def telemetry_daily_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                            tz: str = DEFAULT_TZ) -> DataFrame:
     """Raw messages to the daily report: ingest them into usage rows, prorate into local days, write the report.

@@ -165,6 +165,19 @@ def last_30_days_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                          *_compared(totals, "gallons", "last_year_gallons"))
 
 
+def trailing_month_history(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The 30-day scorecard of each site as it stood on every date since 1 January of last year.
+
+    Dates early in that range are compared with usage from before the daily report begins.
+    """
+    today = _today(as_of, tz)
+    first = F.make_date(F.year(today) - 1, F.lit(1), F.lit(1))
+    days = days_of([(F.add_months(F.date_sub(first, 29), -12), today)], tz)
+    totals = summaries.moving_totals(report_over_grid(_usage(spark, root), days), _sites(spark, root), first, today)
+    return totals.select("site_id", "end_date", "gallons", "last_year_gallons", cost_usd(F.col("gallons")).alias("cost_usd"),
+                         *_compared(totals, "gallons", "last_year_gallons"))
+
+
 def year_to_date_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
                        year: int | None = None) -> DataFrame:
     """Gallons of each site from 1 January through today against the same dates a year earlier.

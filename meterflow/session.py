@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app: str = "meterflow", shuffle_par
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Tasks that list a table's date folders; by default each folder is a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -1,9 +1,11 @@
 """The warehouse: typed Parquet tables in a folder, created if absent and only ever appended to.
 
 Tables live at ``<root>/<name>``.  Usage rows are partitioned by the UTC
-date of ``time_end`` and status rows by the UTC date of ``time_generated``,
-so a time-range report prunes whole folders and a re-run rewrites only the
-dates it touches.  Writes only ever append, and never remove a file:
+date of ``time_end`` and status rows by the UTC date of ``time_generated``.
+A report of a time range reads only its dates' folders (``read_stored`` with
+``since``), and a write gathers the rows of a date first, so that its number of
+files follows the date's size and not the number of tasks.  Writes only ever
+append, and never remove a file:
 
 * ``insert_new`` appends the rows whose key is not stored yet, so a replayed
   or repeated batch adds nothing (keyed tables: usage, status, quarantine);
@@ -63,10 +65,17 @@ def create_table(spark: SparkSession, path: str, schema: StructType, time_col: s
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType, time_col: str | None) -> DataFrame:
-    """Scan a stored table with its fixed schema (the date partition column is hidden)."""
+def read_stored(spark: SparkSession, path: str, schema: StructType, time_col: str | None,
+                since: Column | None = None) -> DataFrame:
+    """Scan a stored table with its fixed schema (the date partition column is hidden).
+
+    With ``since``, only rows whose ``time_col`` isn't before that instant; older dates aren't read.
+    """
     full = schema if time_col is None else StructType(schema.fields + [_date_field()])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(full).parquet(path)
+    if since is not None:
+        rows = rows.where((F.col(PART_COL) >= F.to_date(since)) & (F.col(time_col) >= since))
+    return rows.select(*schema.fieldNames())
 
 
 def _date_field() -> StructField:
@@ -83,12 +92,20 @@ def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path``, by date if they have the partition column.
+
+    Rows of one date meet in one task; Spark splits dates that are too large for one file.
+    """
+    if PART_COL in df.columns:
+        df.hint("rebalance", PART_COL).write.mode("append").partitionBy(PART_COL).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
+
+
 def append(spark: SparkSession, df: DataFrame, path: str, time_col: str | None) -> None:
     """Append rows (already in the table's column order) to the table at ``path``."""
-    writer = _with_partition(df, time_col).write.mode("append")
-    if time_col is not None:
-        writer = writer.partitionBy(PART_COL)
-    writer.parquet(path)
+    _write(_with_partition(df, time_col), path)
 
 
 def _reduce_by_key(df: DataFrame, keys: list[str], prefer: list[Column]) -> DataFrame:
@@ -123,10 +140,7 @@ def insert_new(spark: SparkSession, df: DataFrame, path: str, schema: StructType
         held = stored.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
         new = new.join(held, same, "left_anti")
-    writer = new.write.mode("append")
-    if time_col is not None:
-        writer = writer.partitionBy(PART_COL)
-    writer.parquet(path)
+    _write(new, path)
     if not existed:
         # A first write of no rows leaves no files; make sure the table is there with its schema.
         create_table(spark, path, schema, time_col)

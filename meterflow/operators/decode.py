@@ -12,7 +12,9 @@ every check is a built-in expression, so a malformed message never throws
     missing_field  t, at, seq, per, cur, lst or use is absent, null or not a JSON integer
 
 JSON is parsed once into a VARIANT so that each field's JSON type can be
-checked: a quoted number or a decimal is not an integer.
+checked: a quoted number or a decimal is not an integer.  Of a repeated key the
+last value counts.  ``pts`` is only used if all its entries are JSON integers; else it
+counts as absent, and the snapshot's whole use becomes one interval.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ def _body_and_reason(messages: DataFrame) -> DataFrame:
     previous step's column, so base64 decoding, UTF-8 validation and JSON
     parsing run once per message however many checks read their result.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col("data")
     step1 = messages.select(
         "message_id", F.col("attributes.device_id").alias("device_id"), "received_at",
@@ -56,7 +59,8 @@ def _body_and_reason(messages: DataFrame) -> DataFrame:
     step3 = step2.select("*", F.coalesce(F.is_valid_utf8(F.col("__text")), F.lit(False)).alias("__utf8_ok"))
     closed = F.concat(F.lit("["), F.col("__text"), F.lit(f', "{_END}"]'))
     parsed = step3.select("*", F.try_parse_json(F.when(F.col("__utf8_ok"), closed)).alias("__parsed")).drop("__text")
-    whole = F.coalesce(F.try_variant_get("__parsed", "$[1]", "string") == _END, F.lit(False))
+    whole = F.coalesce(F.try_variant_get("__parsed", "$[1]", "string") == _END, F.lit(False)) & F.variant_get(
+        "__parsed", "$[2]", "variant").isNull()
     step4 = parsed.select("*", F.when(whole, F.variant_get("__parsed", "$[0]", "variant")).alias("__body")).drop("__parsed")
     body = F.col("__body")
     is_object = F.coalesce(_json_type(body).startswith("OBJECT"), F.lit(False))
@@ -82,8 +86,9 @@ def _number(body: Column, name: str) -> Column:
 def payload_columns(body: Column) -> list[Column]:
     """Typed payload columns of a valid parsed body."""
     cols = [F.try_variant_get(body, f"$.{name}", "bigint").alias(name) for name in REQUIRED_FIELDS]
-    cols.append(F.coalesce(F.try_variant_get(body, "$.pts", "array<bigint>"),
-                           F.array().cast("array<bigint>")).alias("pts"))
+    pts = F.try_variant_get(body, "$.pts", "array<variant>")
+    pts = F.when(F.forall(pts, lambda x: _json_type(x) == "BIGINT"), F.try_variant_get(body, "$.pts", "array<bigint>"))
+    cols.append(F.coalesce(pts, F.array().cast("array<bigint>")).alias("pts"))
     cols += [_number(body, name).alias(name) for name in METRIC_FIELDS]
     retry = F.variant_get(body, "$.try", "variant")
     cols.append(F.coalesce(F.when(_json_type(retry).rlike(_NUMBER_TYPES),

@@ -28,10 +28,10 @@ from meterflow.sources.warehouse import insert_new
 HISTORY_COLUMNS = ["site_id", "time_start", "time_end", "usage_liters", "usage_meter_units", "meter_reading"]
 HISTORY_REASONS = ["no_site", "unknown_site", "bad_time", "bad_liters", "bad_number"]
 
-_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_INTEGER = r"^[+-]?\d+$"
+_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_INTEGER = r"^[+-]?\d+\z"
 
 
 def parse_time(text: Column) -> Column:

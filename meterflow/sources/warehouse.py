@@ -23,14 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from meterflow.schemas import METER_SITES, STATUS, USAGE
-
-# Name -> (schema, partition column expression or None).
-WAREHOUSE = {
-    "device_site_info": (METER_SITES, None),
-    "usage_data": (USAGE, "time_end"),
-    "device_data": (STATUS, "time_generated"),
-}
 PART_COL = "date"
 
 
@@ -82,16 +74,6 @@ def _date_field() -> StructField:
     return StructField(PART_COL, DateType(), True)
 
 
-def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Create the registry, usage and status tables under ``root`` if absent, then scan them."""
-    out = {}
-    for name, (schema, time_col) in WAREHOUSE.items():
-        path = f"{root.rstrip('/')}/{name}"
-        create_table(spark, path, schema, time_col)
-        out[name] = read_stored(spark, path, schema, time_col)
-    return out
-
-
 def _write(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path``, by date if they have the partition column.
 

@@ -9,18 +9,36 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.localtime import local_hour_start
 from meterflow.operators import decode
-from meterflow.sources.history import checked_history
+from meterflow.sources.history import checked_history, parse_time
 
 
 def test_only_a_whole_json_object_is_a_body(spark):
     # Made-up messages for the test.
     body = '{"t":1,"at":2,"seq":3,"per":4,"cur":5,"lst":4,"use":1}'
-    packed = {k: base64.b64encode(v.encode()).decode() for k, v in enumerate([body, f" {body}\n", body + " junk", body + body, body + "," + body, "[1]"])}
+    packed = {k: base64.b64encode(v.encode()).decode() for k, v in enumerate([body, f" {body}\n", body + " junk", body + body, body + "," + body, "[1]", "",
+                                                                                  body + ', "end of body"', body + ', "end of body", null', body[:-1] + ',"t":7}'])}
     packed[6] = packed[0] + "\n"
     rows = [(str(k), ("a" * 24, "water-data", None), v, datetime(2024, 3, 1)) for k, v in packed.items()]
     messages = spark.createDataFrame(rows, "message_id string, attributes struct<device_id string, event string, published_at string>, data string, received_at timestamp")
     reasons = {int(r.message_id): r.reason for r in decode._body_and_reason(messages).select("message_id", "reason").collect()}
-    assert reasons == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_base64"}
+    assert reasons == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_base64",
+                       7: "bad_json", 8: "bad_json", 9: None}
+    assert decode.decode_messages(messages.where("message_id = '9'")).first().t == 7
+
+
+def test_pulse_times_are_all_integers_or_absent(spark):
+    # Made-up messages for the test.
+    lists = {"[1, -2]": [1, -2], "[]": [], "null": [], "[1, null]": [], "[1, 2.5]": [], '["3"]': [], "7": [], '{"a": 1}': []}
+    rows = [(k, ("a" * 24, "water-data", None), base64.b64encode(
+        f'{{"t":1,"at":2,"seq":3,"per":4,"cur":5,"lst":4,"use":1,"pts":{pts}}}'.encode()).decode(), datetime(2024, 3, 1)) for k, pts in enumerate(lists)]
+    messages = spark.createDataFrame(rows, "message_id long, attributes struct<device_id string, event string, published_at string>, data string, received_at timestamp")
+    assert [r.pts for r in decode.decode_messages(messages).orderBy("message_id").collect()] == list(lists.values())
+
+
+def test_history_times_end_where_they_should(spark):
+    texts = ["2023-01-01T00:00:00.12345678901Z", "2023-01-01T00:00:00Z\n", "2023-01-01 00:00:00\n", "2023-01-01 00:00:00"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_time(F.col("text"))).collect()
+    assert [r[0] for r in found] == [datetime(2023, 1, 1, microsecond=123456), None, None, datetime(2023, 1, 1)]
 
 
 def test_history_site_padded_with_tabs_is_known(spark):

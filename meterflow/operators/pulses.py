@@ -125,7 +125,8 @@ def accepted_fixes(fixes: DataFrame) -> DataFrame:
 
 
 # Event kinds on a device timeline; at the same instant a pulse counts before an overwrite.
-PULSE, FIX = 0, 1
+# CLOSED tells a walk that goes on from an earlier one when the device's last batch closed.
+CLOSED, PULSE, FIX = -1, 0, 1
 
 
 def counter_timeline(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -171,17 +172,20 @@ def _may_meet_heartbeat(gap_s: Column, window_s: int = BATCH_MAX_WAIT_S, heartbe
     return (gap_s >= heartbeat_s - window_s - 1) & ((r <= window_s + 1) | (r >= heartbeat_s - window_s - 1))
 
 
-def flow_chains(pulses: DataFrame, fixes: DataFrame, window_s: int = BATCH_MAX_WAIT_S) -> DataFrame:
+def flow_chains(pulses: DataFrame, fixes: DataFrame, window_s: int = BATCH_MAX_WAIT_S, earlier: DataFrame | None = None) -> DataFrame:
     """Pulses and accepted overwrites of each device tagged with the ``chain`` (start instant) they belong to.
 
     An event more than ``window_s`` after the previous one finds no batch open.
     It starts a new chain, unless it is a pulse and a heartbeat deadline, which
     depends on the previous close, could fall in its batch.  Overwrites at the
-    same instant are one event with the largest value.
+    same instant are one event with the largest value.  ``earlier`` (device_id, time,
+    kind) has what an earlier walk left: the last close and the pulses held since.
     """
     overwrites = fixes.groupBy("device_id", F.col("called_at").alias("time")).agg(F.max("value").alias("value"))
     events = pulses.select("device_id", F.col("pulse_time").alias("time"), F.lit(None).cast("bigint").alias("value"),
                            F.lit(PULSE).alias("kind")).unionByName(overwrites.withColumn("kind", F.lit(FIX)))
+    if earlier is not None:
+        events = events.unionByName(earlier.withColumn("value", F.lit(None).cast("bigint")))
     order, bucket = ["time", "kind"], day_bucket(F.col("time"))
     gaps = ordered_scan(events, ["device_id"], order, bucket, [("__prev", "last_before", F.col("time"))])
     gap = F.unix_seconds(F.col("time")) - F.unix_seconds(F.col("__prev"))
@@ -196,16 +200,19 @@ _WALKED = pa.schema([("device_id", pa.string()), ("chain_us", pa.int64()), ("loc
                      ("close_s", pa.int64()), ("pulse_seconds", pa.list_(pa.int64())), ("fix_value", pa.int64())])
 
 
-def walk_batches(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk_batches(events: Iterator[pa.RecordBatch], until_s: int | None = None) -> Iterator[pa.RecordBatch]:
     """Batches of events (device_id, chain_us, second, kind, value) sorted by device, chain and time.
 
     Only the open batch and the previous close are held between Arrow batches,
-    so a chain may be of any length.
+    so a chain may be of any length.  With ``until_s``, events of that second and later ones are
+    still to come: a batch that they could change is given without a close.
     """
     owner, number, closed, due, held, out = None, 0, None, 0, [], []
 
-    def close(second: int, seconds: list[int], value: int | None = None) -> None:
+    def close(second: int | None, seconds: list[int], value: int | None = None) -> None:
         nonlocal number, closed, held
+        if seconds and until_s is not None and len(seconds) < BATCH_MAX_PULSES and second >= until_s:
+            second = None
         out.append((*owner, number, second, seconds, value))
         number, closed, held = number + 1, second, []
 
@@ -221,6 +228,9 @@ def walk_batches(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 close(due, held)
             if (device, chain) != owner:
                 owner, number, closed = (device, chain), 0, None
+            if kind == CLOSED:
+                closed = second
+                continue
             if kind == FIX:
                 close(second, [], value)
                 continue
@@ -238,6 +248,17 @@ def walk_batches(events: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield written()
 
 
+def walked_batches(pulses: DataFrame, fixes: DataFrame, earlier: DataFrame | None = None, until_s: int | None = None) -> DataFrame:
+    """Unnumbered batches, written once; ``close_s`` is null for those still open at ``until_s`` (see ``walk_batches``)."""
+    events = (flow_chains(pulses, fixes, earlier=earlier).repartition("device_id", day_bucket(F.col("chain")))
+              .sortWithinPartitions("device_id", "chain", "time", "kind")
+              .select("device_id", F.unix_micros("chain").alias("chain_us"), F.unix_seconds("time").alias("second"),
+                      "kind", "value"))
+    return materialize(events.mapInArrow(lambda rows: walk_batches(rows, until_s),
+                                         "device_id string, chain_us long, local_no long, close_s long, "
+                                         "pulse_seconds array<long>, fix_value long"), "walked-batches")
+
+
 def publish_batches(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
     """Batches of each device with ``batch_no`` from 1, the held ``pulse_seconds`` (epoch seconds) and ``next_close``.
 
@@ -246,12 +267,11 @@ def publish_batches(pulses: DataFrame, fixes: DataFrame) -> DataFrame:
     are hash-partitioned by device and the day their chain starts, sorted by
     chain and time, and walked once; the walked batches are written before they are numbered.
     """
-    events = (flow_chains(pulses, fixes).repartition("device_id", day_bucket(F.col("chain")))
-              .sortWithinPartitions("device_id", "chain", "time", "kind")
-              .select("device_id", F.unix_micros("chain").alias("chain_us"), F.unix_seconds("time").alias("second"),
-                      "kind", "value"))
-    walked = materialize(events.mapInArrow(walk_batches, "device_id string, chain_us long, local_no long, close_s long, "
-                                                         "pulse_seconds array<long>, fix_value long"), "walked-batches")
+    return number_batches(walked_batches(pulses, fixes))
+
+
+def number_batches(walked: DataFrame) -> DataFrame:
+    """``walked_batches`` in order per device, with their times."""
     numbered = ordered_scan(walked, ["device_id"], ["chain_us", "local_no"],
                             day_bucket(F.timestamp_micros("chain_us")),
                             [("batch_no", "sum_upto", F.lit(1).cast("bigint")),

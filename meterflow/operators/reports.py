@@ -53,10 +53,21 @@ def overlap_measures(s: Column, e: Column, ps: Column, pe: Column, liters: Colum
     ]
 
 
+def _liter_sums() -> tuple[Column, Column]:
+    """Liters added up as decimals, which gives the same sum in any order, and those that no decimal can hold."""
+    exact = F.col("__liters").try_cast("decimal(28,10)")
+    return F.sum(exact), F.sum(F.when(exact.isNull(), F.col("__liters")))
+
+
+def _rounded_liters(exact: Column, rest: Column) -> Column:
+    exact = exact.cast("double")
+    return F.round(F.coalesce(exact + rest, exact, rest), LITERS_DECIMALS).alias("usage_liters")
+
+
 def overlap_aggregates() -> list[Column]:
     """Aggregates of ``overlap_measures`` columns into the report columns."""
     return [
-        F.round(F.sum("__liters"), LITERS_DECIMALS).alias("usage_liters"),
+        _rounded_liters(*_liter_sums()),
         F.bool_and("__inside").alias("usage_exact"),
         F.max("__cand").getField("c").alias("meter_reading"),
         F.bool_and("__reading_exact").alias("meter_reading_exact"),
@@ -99,7 +110,8 @@ def grid_overlaps(usage: DataFrame, grid, sites: list[str] | None = None) -> Dat
 
 def partial_aggregates() -> list[Column]:
     """Mergeable per-period state: unrounded liters, both flags and the best reading candidate."""
-    return [F.sum("__liters").alias("__liters"), F.bool_and("__inside").alias("__inside"),
+    exact, rest = _liter_sums()
+    return [exact.alias("__exact"), rest.alias("__rest"), F.bool_and("__inside").alias("__inside"),
             F.max("__cand").alias("__cand"), F.bool_and("__reading_exact").alias("__reading_exact")]
 
 
@@ -108,7 +120,7 @@ def finish_report(partials: DataFrame, grid) -> DataFrame:
     key = F.col("__key")
     return partials.select(
         "site_id", grid.label(key).alias("label"), grid.start(key).alias("period_start"),
-        grid.end(key).alias("period_end"), F.round(F.col("__liters"), LITERS_DECIMALS).alias("usage_liters"),
+        grid.end(key).alias("period_end"), _rounded_liters(F.col("__exact"), F.col("__rest")),
         F.col("__inside").alias("usage_exact"), F.col("__cand").getField("c").alias("meter_reading"),
         F.col("__reading_exact").alias("meter_reading_exact"))
 

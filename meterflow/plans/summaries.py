@@ -7,8 +7,6 @@ with aggregations keyed by site or label.  ``as_of`` is a UTC instant and
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from meterflow.plans.health import current_meter_reading
 from meterflow.plans.reports import usage_report_billing_cycles
 from meterflow.session import use_utc, work_folder
 from meterflow.sources.tables import read_table
-from meterflow.sources.warehouse import append_version, read_latest
+from meterflow.sources.warehouse import read_replaced, replace_table
 from meterflow.schemas import MERGED_REPORT
 
 
@@ -103,28 +101,27 @@ def merge_daily_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def reconcile(spark: SparkSession, minutely: DataFrame, daily: DataFrame, monthly: DataFrame,
               store: str | None = None) -> DataFrame:
-    """Freshen daily from minutely, then monthly from the freshened daily, and store both as new versions.
+    """Freshen daily from minutely, then monthly from the freshened daily, and store both.
 
-    ``store`` is a folder holding the versioned 'daily' and 'monthly' report
-    tables (a new folder under the checkpoint root when omitted); each run
-    appends a newer version of every row and readers take the newest.  The
-    stored tables are returned as (kind, site_id, label, ...) rows.
+    ``store`` is a folder with the stored 'daily' and 'monthly' reports (a new
+    folder under the checkpoint root when omitted).  Each run replaces the rows that it has and keeps
+    the others.  The stored tables are returned as (kind, site_id, label, ...) rows.
     """
     store = store or work_folder(spark, "reports")
-    version = time.time_ns() // 1000
-    keys = ["site_id", "label"]
-    fresh_daily = summaries.merge_reports(daily, summaries.roll_up(minutely, "minutely", "daily"))
-    append_version(fresh_daily, f"{store}/daily", MERGED_REPORT, version)
-    stored_daily = read_latest(spark, f"{store}/daily", MERGED_REPORT, keys)
-    fresh_monthly = summaries.merge_reports(monthly, summaries.roll_up(stored_daily, "daily", "monthly"))
-    append_version(fresh_monthly, f"{store}/monthly", MERGED_REPORT, version)
-    stored = [read_latest(spark, f"{store}/{kind}", MERGED_REPORT, keys).select(F.lit(kind).alias("kind"), "*")
-              for kind in ("daily", "monthly")]
-    return stored[0].unionByName(stored[1])
+
+    def upsert(fresh: DataFrame, kind: str) -> DataFrame:
+        held = read_replaced(spark, f"{store}/{kind}", MERGED_REPORT)
+        fresh = fresh.select(*MERGED_REPORT.fieldNames())
+        replace_table(fresh.unionByName(held.join(fresh, ["site_id", "label"], "left_anti")), f"{store}/{kind}")
+        return read_replaced(spark, f"{store}/{kind}", MERGED_REPORT)
+
+    stored_daily = upsert(summaries.merge_reports(daily, summaries.roll_up(minutely, "minutely", "daily")), "daily")
+    stored_monthly = upsert(summaries.merge_reports(monthly, summaries.roll_up(stored_daily, "daily", "monthly")), "monthly")
+    return stored_daily.select(F.lit("daily").alias("kind"), "*").unionByName(stored_monthly.select(F.lit("monthly").alias("kind"), "*"))
 
 
 def reconciled_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Daily and monthly reports reconciled with their finer reports and stored as a new version of each row."""
+    """Daily and monthly reports reconciled with their finer reports and stored."""
     return reconcile(spark, *[_report(spark, root, k, as_of, tz) for k in ("minutely", "daily", "monthly")])
 
 

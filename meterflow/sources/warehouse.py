@@ -9,19 +9,19 @@ append, and never remove a file:
 
 * ``insert_new`` appends the rows whose key is not stored yet, so a replayed
   or repeated batch adds nothing (keyed tables: usage, status, quarantine);
-* ``append_version`` appends a new version of changed rows and
-  ``read_latest`` reads the newest version per key (tables whose rows are
-  refined over time: stored reports, latest metrics).  Old versions can be
-  compacted by a separate job.
+* ``replace_table`` writes a table whose rows are refined over time, such as a
+  stored report, as a whole, and ``read_replaced`` reads its newest content.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 PART_COL = "date"
 
@@ -128,19 +128,27 @@ def insert_new(spark: SparkSession, df: DataFrame, path: str, schema: StructType
         create_table(spark, path, schema, time_col)
 
 
-# Column tagging each appended version of a row in a versioned table.
-VERSION = "__version"
+def replace_table(df: DataFrame, path: str, mine: list[str] | None = None) -> None:
+    """Make ``df`` the content of the table at ``path``, which ``read_replaced`` scans.
 
-
-def append_version(df: DataFrame, path: str, schema: StructType, version: int) -> None:
-    """Append ``df`` to the versioned table at ``path`` as version ``version``; earlier versions stay."""
-    df.select(*schema.fieldNames(), F.lit(version).cast("bigint").alias(VERSION)).write.mode("append").parquet(path)
+    Each content is a folder of its own and counts once it is whole, so readers see
+    the old or the new one.  A writer that replaces a table again and again keeps its folders in
+    ``mine``; all but the newest two of these are removed, and no others.
+    """
+    folder = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    if mine is not None:
+        mine.append(folder)
+        while len(mine) > 2:
+            fs, old = _jvm_path(df.sparkSession, mine.pop(0))
+            fs.delete(old, True)
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest version of every key of a versioned table (ties between equal versions hold equal rows)."""
-    stored = spark.read.schema(StructType(schema.fields + [StructField(VERSION, LongType(), True)])).parquet(path)
-    rest = [c for c in schema.fieldNames() if c not in keys]
-    newest = F.max(F.struct(F.col(VERSION), *[F.col(c) for c in rest]))
-    return (stored.groupBy(*keys).agg(newest.alias("__b"))
-            .select(*keys, *[F.col(f"__b.{c}").alias(c) for c in rest]).select(*schema.fieldNames()))
+def read_replaced(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan the newest whole content of a table that ``replace_table`` writes; no rows if there is none."""
+    if table_exists(spark, path):
+        fs, folder = _jvm_path(spark, path)
+        for name in sorted((entry.getPath().getName() for entry in fs.listStatus(folder)), reverse=True):
+            if table_exists(spark, f"{path}/{name}/_SUCCESS"):
+                return spark.read.schema(schema).parquet(f"{path}/{name}")
+    return spark.createDataFrame([], schema)

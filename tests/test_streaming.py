@@ -38,40 +38,39 @@ def _fixes():
 
 @pytest.fixture(scope="module")
 def held(spark, tmp_path_factory):
-    """Edges and requests held by streams that each ran twice, over halves dealt by a hash."""
+    """Paths of edges and requests held by streams that each ran twice, over halves dealt by a hash, and the rows themselves."""
     folder = tmp_path_factory.mktemp("held")
-    tables = []
+    paths, tables = {}, []
     for name, rows, schema in (("edges", _edges(), SWITCH_EDGES), ("fixes", _fixes(), COUNTER_FIXES)):
         table = spark.createDataFrame(rows, schema)
+        paths[name] = f"{folder}/held-{name}"
         for half in (0, 1):
             table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) == half).write.mode("append").parquet(f"{folder}/{name}")
-            devices.hold_stream(spark, f"{folder}/{name}", schema, f"{folder}/held-{name}",
-                                f"{folder}/checkpoint-{name}").awaitTermination()
-        tables.append((spark.read.schema(schema).parquet(f"{folder}/held-{name}"), table))
-    return tables
-
-
-def test_settled_pulses_equal_batch(held):
-    (edges, sent), _ = held
-    expected = sorted(spark_rows(ops.debounce(sent)))
-    assert len(expected) > 25
-    assert sorted(spark_rows(devices.settled_pulses(edges))) == expected
-
-
-def test_settled_batches_equal_batch(held):
-    (edges, sent), (fixes, requests) = held
-    expected = ops.publish_batches(ops.debounce(sent), ops.accepted_fixes(requests)).select(*ops.BATCH_COLUMNS)
-    expected = sorted(spark_rows(expected), key=str)
-    assert sorted(spark_rows(devices.settled_batches(edges, fixes)), key=str) == expected
-    assert any(r[3] == 0 for r in expected) and any(r[3] == 20 for r in expected)
-
-
-@pytest.mark.parametrize("until", ["2024-03-01 08:00:21", "2024-03-01 08:00:50.2", "2024-03-01 10:00:00"])
-def test_each_is_settled_once_by_the_rows_before(held, until):
-    (edges, _), (fixes, _) = held
-    known, asked = edges.where(F.col("ts") < until), fixes.where(F.col("called_at") < until)
-    pulses = spark_rows(devices.settled_pulses(known, until=until)) + spark_rows(devices.settled_pulses(edges, since=until))
-    assert sorted(pulses) == sorted(spark_rows(devices.settled_pulses(edges)))
-    batches = (spark_rows(devices.settled_batches(known, asked, until=until))
-               + spark_rows(devices.settled_batches(edges, fixes, since=until)))
-    assert sorted(batches, key=str) == sorted(spark_rows(devices.settled_batches(edges, fixes)), key=str)
+            devices.hold_stream(spark, f"{folder}/{name}", schema, paths[name], f"{folder}/checkpoint-{name}",
+                                devices.TIMES[name]).awaitTermination()
+        tables.append(table)
+    return paths, *tables
+
+
+@pytest.mark.parametrize("instants", [
+    [], ["08:00:21"], ["08:00:50.2", "08:00:50.4", "08:00:52"], ["08:00:10.5", "08:00:38", "08:01:20", "10:00:00"],
+    ["08:00:00", "08:00:00.3", "08:00:58.4", "13:00:52.31", "13:00:53"]])
+def test_releases_equal_the_batch_jobs(spark, held, tmp_path, instants):
+    paths, edges, fixes = held
+    folder = str(tmp_path / "releases")
+    for until in instants:
+        devices.release(spark, folder, **paths, until=datetime.fromisoformat(f"2024-03-01T{until}+00:00"))
+        if until == "08:00:38":  # its first batch is full, and the second one is due a minute after its first pulse
+            assert devices.released(spark, folder, "batches").count() > 0
+    devices.release(spark, folder, **paths)
+    pulses = ops.debounce(edges)
+    expected = spark_rows(ops.publish_batches(pulses, ops.accepted_fixes(fixes)).select(*ops.BATCH_COLUMNS))
+    assert sorted(spark_rows(devices.released(spark, folder, "pulses"))) == sorted(spark_rows(pulses))
+    assert sorted(spark_rows(devices.released(spark, folder, "batches")), key=str) == sorted(expected, key=str)
+    assert len(expected) > 5 and any(r[3] == 0 for r in expected) and any(r[3] == 20 for r in expected)
+
+
+def test_a_release_reads_only_dates_since_the_last(spark, held):
+    rows = devices._held(spark, held[0]["edges"], SWITCH_EDGES, "ts", F.to_timestamp(F.lit("2024-03-02 00:00:00")), None)
+    assert "PartitionFilters: [isnotnull(date" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 0

@@ -114,6 +114,14 @@ def firmware_census(status: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_devices")))
 
 
+def firmware_rollout(status: DataFrame, tz: str) -> DataFrame:
+    """Devices per firmware version and local day; a device counts once a day, under the version of its newest row."""
+    rows = status.withColumn("firmware_version", F.coalesce("firmware_version", F.lit("unknown")))
+    newest = rows.groupBy("device_id", local_date(F.col("time_generated"), tz).alias("local_date")).agg(
+        _newest(["time_generated", "sequence", "time_sent", "time_received"], ["firmware_version"]).alias("__b"))
+    return newest.groupBy("local_date", F.col("__b.firmware_version").alias("firmware_version")).agg(F.count(F.lit(1)).alias("n_devices"))
+
+
 def snapshot_deltas(status: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Sequence, period, previous reading and use from consecutive stored readings of each device.
 
@@ -134,3 +142,22 @@ def snapshot_deltas(status: DataFrame, bucket_seconds: int = 86400) -> DataFrame
         (F.unix_seconds(F.col("time_generated")) - F.unix_seconds(F.col("__prev.t"))).alias("per"),
         F.col("meter_reading").alias("cur"), F.col("__prev.r").alias("lst"),
         (F.col("meter_reading") - F.col("__prev.r")).alias("use"))
+
+
+def message_gaps(snapshots: DataFrame) -> DataFrame:
+    """Runs of messages that never came, and what the counter gained meanwhile.
+
+    ``snapshots`` are payloads with ``site_id`` and ``liters_per_meter_pulse``, one per
+    snapshot.  A device numbers its messages; where ``seq`` skips numbers between two
+    neighbours, one row tells how many are lost, from when to when, and the pulses and liters
+    that only they reported.  That is 0 for lost heartbeats, negative after a downward correction
+    and null if the counter was started anew.  A ``seq`` that falls is a battery change, not a loss.
+    """
+    previous = F.struct("t", "seq", "cur")
+    rows = ordered_scan(snapshots, ["device_id"], ["t", "seq"], day_bucket(F.timestamp_seconds("t")), [("previous", "last_before", previous)])
+    lost = F.when(F.col("lst") != 0, F.col("lst") - F.col("previous.cur"))
+    return rows.where(F.col("seq") > F.col("previous.seq") + 1).select(
+        "device_id", "site_id", F.timestamp_seconds("t").alias("time_generated"), "seq",
+        F.timestamp_seconds("previous.t").alias("gap_start"), F.timestamp_seconds(F.col("t") - F.col("per")).alias("gap_end"),
+        (F.col("seq") - F.col("previous.seq") - 1).alias("lost_messages"), lost.alias("lost_pulses"),
+        (lost * F.col("liters_per_meter_pulse")).alias("lost_liters"))

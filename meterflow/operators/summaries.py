@@ -30,14 +30,24 @@ GRAIN_ORDER = ["minutely", "hourly", "daily", "monthly"]
 MERGED_COLUMNS = ["site_id", "label", "usage_liters", "usage_exact", "meter_reading", "meter_reading_exact"]
 
 
-def with_gallons(report: DataFrame, tz: str) -> DataFrame:
-    """Daily report rows with ``time`` (the label parsed strictly as a local date) and gallons.
+#: Pattern and text format of each report's labels.
+LABEL_FORMATS = {"daily": (r"^\d{4}-\d\d-\d\d\z", "yyyy-MM-dd"), "monthly": (r"^\d{4}-\d\d\z", "yyyy-MM")} | dict.fromkeys(
+    ("minutely", "hourly"), (r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z", "yyyy-MM-dd HH:mm:ssxxx"))
 
-    A label that does not parse as 'yyyy-MM-dd' gives a null time.
+
+def label_time(label: Column, kind: str, tz: str) -> Column:
+    """The instant that a label of report ``kind`` names; null if it has another format or names no real time.
+
+    Sub-day labels carry their offset; a date or month means its first local midnight.
     """
-    parsed = F.try_to_timestamp(F.col("label"), F.lit("yyyy-MM-dd"))
-    return report.select("site_id", "label", F.to_utc_timestamp(parsed, tz).alias("time"), "usage_liters",
-                         gallons(F.col("usage_liters")).alias("usage_gallons"), "meter_reading")
+    pattern, text_format = LABEL_FORMATS[kind]
+    parsed = F.when(label.rlike(pattern), F.try_to_timestamp(label, F.lit(text_format)))
+    return parsed if kind in ("minutely", "hourly") else F.to_utc_timestamp(parsed, tz)
+
+
+def with_gallons(report: DataFrame, tz: str, kind: str = "daily") -> DataFrame:
+    """Rows of a usage report with ``time``, strictly parsed from the label, and ``usage_gallons``."""
+    return report.withColumns({"time": label_time(F.col("label"), kind, tz), "usage_gallons": gallons(F.col("usage_liters"))})
 
 
 def gallon_series(report: DataFrame, start: Column, end: Column, keep_label: bool = False) -> DataFrame:

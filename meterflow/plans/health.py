@@ -69,6 +69,11 @@ def firmware_census(spark: SparkSession, root: str) -> DataFrame:
     return health.firmware_census(_status(spark, root))
 
 
+def firmware_rollout_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Devices per firmware version and local day, to follow a rollout."""
+    return health.firmware_rollout(_status(spark, root), tz)
+
+
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Sequence, period, previous reading and use between consecutive stored snapshots of each device."""
     return health.snapshot_deltas(_status(spark, root))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.decode import decode_messages, rejected_messages
 from meterflow.operators.dedup import drop_redeliveries
+from meterflow.operators.health import message_gaps
 from meterflow.operators.ingest import status_rows, usage_rows
 from meterflow.operators.registry import attach_site, resolve_sites, unknown_devices
 from meterflow.session import use_utc, work_folder
@@ -89,6 +90,11 @@ def status_rows_of(spark: SparkSession, root: str) -> DataFrame:
     return status_rows(_snapshots(spark, root))
 
 
+def unreported_usage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Water that meters counted but the warehouse never got, because whole messages were lost or rejected."""
+    return message_gaps(_snapshots(spark, root))
+
+
 def ingest_usage_rows(spark: SparkSession, root: str) -> DataFrame:
     """Capture the messages into a warehouse and scan its usage table."""
     return stored(spark, capture(spark, root), "usage_data")

@@ -7,15 +7,17 @@ with aggregations keyed by site or label.  ``as_of`` is a UTC instant and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import DEFAULT_AS_OF, DEFAULT_TZ
 from meterflow.functions.localtime import as_instant, local_date, local_hour_start, shift_range
 from meterflow.functions.measures import comparison, cost_usd, gallons
 from meterflow.operators import summaries
-from meterflow.operators.periods import days_of
-from meterflow.operators.reports import report_over_grid, select_range, usage_report
+from meterflow.operators.periods import GRIDS, days_of
+from meterflow.operators.reports import order_report, report_over_grid, select_range, usage_report
 from meterflow.plans.health import current_meter_reading
 from meterflow.plans.reports import usage_report_billing_cycles
 from meterflow.session import use_utc, work_folder
@@ -55,7 +57,23 @@ def _last_24_hours(as_of: str, tz: str):
 
 def report_with_gallons(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily report rows with the label parsed to a local midnight and liters converted to gallons."""
-    return summaries.with_gallons(_report(spark, root, "daily", as_of, tz), tz)
+    return summaries.with_gallons(_report(spark, root, "daily", as_of, tz), tz).select(
+        "site_id", "label", "time", "usage_liters", "usage_gallons", "meter_reading")
+
+
+def dashboard_report_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Write all four usage reports as the dashboard loads them, each site's rows together and in order of time.
+
+    Each report is a table of its own, so that a view reads one grain and finds a site in few row groups.
+    """
+    folder, reports = work_folder(spark, "dashboard-reports"), []
+    for kind in GRIDS:
+        report = summaries.with_gallons(_report(spark, root, kind, as_of, tz), tz, kind).select(
+            F.lit(kind).alias("report_type"), "site_id", "label", "time", "period_start", "period_end", "usage_liters", "usage_gallons",
+            "usage_exact", "meter_reading", "meter_reading_exact")
+        order_report(report.repartition("site_id"), within_partitions=True).write.parquet(f"{folder}/{kind}")
+        reports.append(spark.read.schema(report.schema).parquet(f"{folder}/{kind}"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def past_month_series(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -136,7 +154,7 @@ def _thirty_day_ranges(today):
     return {"gallons": (first, today), "last_year_gallons": (F.add_months(first, -12), F.add_months(today, -12))}
 
 
-def _ytd_ranges(today, year: int | None = None):
+def _ytd_ranges(today, year: int | Column | None = None):
     """1 January through today against the same dates a year earlier; any other ``year`` is taken whole."""
     this_year = F.year(today)
     if year is None:
@@ -186,6 +204,21 @@ def year_to_date_usage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                          *_compared(totals, "ytd", "last_ytd"))
 
 
+def yearly_usage_comparison(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, years: int = 4) -> DataFrame:
+    """The yearly scorecard of each site for as_of's year, up to its date, and the whole years before it.
+
+    One pass over the days of all years; each year is compared with the same dates a year earlier.
+    """
+    today = _today(as_of, tz)
+    numbers = [F.year(today) - k for k in range(years)]
+    ranges = {f"{name}_{k}": dates for k, year in enumerate(numbers) for name, dates in _ytd_ranges(today, year).items()}
+    totals = _day_totals(spark, root, ranges, tz, _sites(spark, root))
+    rows = totals.select("site_id", F.inline(F.array(*(
+        F.struct(year.alias("year"), F.col(f"ytd_{k}").alias("gallons"), F.col(f"last_ytd_{k}").alias("last_year_gallons"))
+        for k, year in enumerate(numbers)))))
+    return rows.select("*", *_compared(rows, "gallons", "last_year_gallons"))
+
+
 def dashboard_scorecards(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per site: last 24 hours, last 30 days with cost and year to date with verdicts, and the reading.
 

@@ -38,6 +38,8 @@ def join_small(large: DataFrame, small: DataFrame, on: str | list[str], how: str
     """Join wide rows with narrow ones: broadcast if those are few, else by a shuffle.
 
     ``values`` is how many values a narrow row has besides its key, for rows with arrays.
+    The narrow rows are written first, since they are both counted and joined.
     """
+    small = materialize(small, "narrow-rows")
     held = small.agg(F.sum(F.expr(values).cast("long"))).first()[0] or 0
     return large.join(F.broadcast(small) if held <= BROADCAST_ROWS else small, on, how)

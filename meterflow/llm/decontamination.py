@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import join_small
 from meterflow.llm.words import mix, signed, word_hashes
+from meterflow.session import materialize
 
 #: Word positions that a seed keeps (1) or ignores (0).  However its replaced words lie, each overlap of 11 words or
 #: more with ``SAME_PERCENT`` equal ones has a seed of these.
@@ -113,7 +114,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                   pa.array(np.concatenate([a for _, a in found]))], names=["doc_id", "seed", "start"])
 
     matched = texts.mapInArrow(hits, "doc_id long, seed long, start long").join(seeds, "seed")
-    shifts = matched.select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+    shifts = materialize(matched.select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct(), "shifts")
     wanted = join_small(shifts, items.select("item_id", "item_words"), "item_id", values="size(item_words)")
     compared = join_small(texts, shifts.select("doc_id").distinct(), "doc_id", "left_semi").join(wanted, "doc_id")
 

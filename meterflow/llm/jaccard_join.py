@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ TELLING_SHINGLES = 3
 LONG_LIST = 64
 #: Shingles that one task searches at once.
 UNIT_SHINGLES = 1_000_000
+#: Ranges of part hashes that are joined one after another, so that only one range's parts are on disk at a time.
+PART_RANGES = 4
 #: Rows of parts from which on a task hands them over.
 PART_ROWS = 500_000
 
@@ -173,12 +175,13 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(sums[:, k]) for k in range(3))],
                                              names=["doc_id", "n_shingles", "set_a", "set_b"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for node, own in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1))):
                 own = np.unique(shingles(own, words))
                 found = part_hashes(own, percent)
+                found = found[(found >> np.uint64(32)) % np.uint64(PART_RANGES) == number]
                 held.append((node, shared_parts(size_class(len(own)), percent) if len(own) else 0, found))
                 size += len(found)
                 if size >= PART_ROWS:
@@ -192,9 +195,12 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     copies = sketched.join(sets, ["set_a", "set_b", "n_shingles"]).where("doc_id != node").select("doc_id")
     nodes = join_small(rows.where("doc_id is not null"), materialize(copies, "set-copies"), "doc_id", "left_anti")
     # Parts take more room than the texts they come from, so they are cut anew where they are needed and never stored.
-    parts = nodes.mapInArrow(cut, "node long, shared int, part long")
-    lists = parts.groupBy("part").agg(F.count("*").alias("entries")).where("entries > 1")
-    entries = materialize(parts.join(lists, "part"), "shared-parts")
+    ranges = []
+    for number in range(PART_RANGES):
+        parts = nodes.mapInArrow(lambda batches, number=number: cut(batches, number), "node long, shared int, part long")
+        lists = parts.groupBy("part").agg(F.count("*").alias("entries")).where("entries > 1")
+        ranges.append(materialize(parts.join(lists, "part"), "shared-parts"))
+    entries = reduce(DataFrame.union, ranges)
     entries = entries.join(entries.groupBy("part").agg(F.min("node").alias("least")), "part")
     vague = (F.col("entries") > LONG_LIST) | (F.col("part") % 2 != 0)
     bound = entries.where(vague).groupBy("node").agg(F.count("*").alias("n"), F.min("shared").alias("shared")).where("n >= shared")

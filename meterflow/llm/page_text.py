@@ -3,8 +3,10 @@
 Pages of a host share a layout.  The tree of each page is aligned with that of the
 host's first page by simple tree matching, so the same slot of the layout is
 compared across all pages: a slot whose text never changes belongs to the
-template, a varying one holds content.  Elements that name their purpose (menus,
-footers, adverts, forms, comments) are left out wherever they stand.
+template, a varying one holds content.  If most of the varying text lies in one element
+that is marked as an article, that element is the host's wrapper: all in it is kept, also
+what its pages have in common, and nothing else.  Other hosts keep their varying slots.  Elements
+that name their purpose (menus, footers, adverts, forms, comments) are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from meterflow.llm.components import join_small
 
 #: Pages on which a slot must have the same text to be template.
 TEMPLATE_PAGES = 3
+#: Share of a host's varying text, in percent, that lies in an article element if that is the host's wrapper.
+WRAPPER_PERCENT = 75
+#: Open elements from which on deeper ones share a slot.
+DEPTH = 100
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe|svg|template)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-z!?][^>]*(?:>|\Z)""", re.I | re.S)
@@ -53,14 +59,14 @@ def names_purpose(value: str) -> bool:
     return False
 
 
-def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
-    """The page's layout and its text blocks (text, slot, whether in an article) in page order.
+def page_blocks(html: str) -> tuple[list, list[tuple[str, int, int]]]:
+    """The page's layout and its text blocks in page order: text, slot, and the slot of the outermost article around it (0: none).
 
     A layout is a tree of [label, children]; slots number its nodes as they first appear.
     Siblings with the same label are one node, so a list of any length is one slot.
     """
     layout: list = ["", [], 0]
-    stack = [("", layout, 0, False)]  # tag, node, left out (1 for a name, 2 for its kind, -1 for an article within a name), in an article
+    stack = [("", layout, 0, 0)]  # tag, node, left out (1 for a name, 2 for its kind, -1 for an article within a name), article's slot
     marks, within = set(), []  # kinds of article marks so far; for each block, whether it is of an article within a name
     nodes, blocks, words = 1, [], []
     at = 0
@@ -108,12 +114,12 @@ def page_blocks(html: str) -> tuple[list, list[tuple[str, int, bool]]]:
             if any(name == "hidden" for name, _ in found):
                 out = 2
             label = ".".join([tag, *sorted(names)])
-        node = next((child for child in parent[1] if child[0] == label), None)
+        node = next((child for child in parent[1] if child[0] == label), None) if len(stack) < DEPTH else parent
         if node is None:
             node = [label, [], nodes]
             nodes += 1
             parent[1].append(node)
-        inside = inside or tag in ARTICLE
+        inside = inside or (node[2] if tag in ARTICLE else 0)
         if tag in LEFT_OUT or tag == "header" and not inside:
             out = 2
         elif tag in ARTICLE and tag not in marks and out < 2:
@@ -182,31 +188,42 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for host, html, first in zip(*(batch.column(k).to_pylist() for k in ("host", "html", "layout"))):
                 layout, blocks = page_blocks(html)
                 slots, texts = _slots(json.dumps(layout), first), {}
-                for text, slot, _ in blocks:
-                    texts[slots.get(slot)] = texts.get(slots.get(slot), "") + "\n" + text
-                found += [(host, slot, text) for slot, text in texts.items() if slot is not None]
+                for text, slot, article in blocks:
+                    place = slots.get(slot), slots.get(article, 0)
+                    texts[place] = texts.get(place, "") + "\n" + text
+                found += [(host, slot, article, text) for (slot, article), text in texts.items() if slot is not None]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int32(), pa.string()))], names=["host", "slot", "text"])
+                types = pa.string(), pa.int32(), pa.int32(), pa.string()
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["host", "slot", "article", "text"])
 
     hosted = rows.where("host != ''")
     first = hosted.groupBy("host").agg(F.min("page_id").alias("page_id"))
     first = join_small(hosted, first, ["host", "page_id"], "left_semi").mapInArrow(layouts, "host string, layout string").dropDuplicates(["host"])
-    slots = join_small(hosted, first, "host", values="length(layout) / 8").mapInArrow(texts_by_slot, "host string, slot int, text string")
-    hashed = slots.select("host", "slot", F.xxhash64("text").alias("text"))
-    constant = hashed.groupBy("host", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"))
-    varied = constant.groupBy("host").agg(F.max(F.col("low") != F.col("high")).alias("varied"), F.max("n").alias("pages"), F.collect_set(
-        F.when((F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES), F.col("slot"))).alias("template")).where(f"varied and pages >= {TEMPLATE_PAGES}")
-    wrappers = first.join(varied.select("host", "template"), "host")
+    slots = join_small(hosted, first, "host", values="length(layout) / 8").mapInArrow(texts_by_slot, "host string, slot int, article int, text string")
+    hashed = slots.select("host", "slot", "article", F.xxhash64("text").alias("text"), F.length("text").cast("long").alias("size"))
+    by_slot = hashed.groupBy("host", "slot", "article").agg(
+        F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"), F.sum("size").alias("size")).withColumn("varies", F.expr("low != high"))
+    by_article = by_slot.groupBy("host", "article").agg(
+        F.max("varies").alias("varied"), F.max("n").alias("pages"), F.coalesce(F.sum(F.when(F.col("varies"), F.col("size"))), F.lit(0)).alias("size"),
+        F.collect_set(F.when(~F.col("varies") & (F.col("n") >= TEMPLATE_PAGES), F.col("slot"))).alias("template"))
+    largest = F.max(F.when(F.col("article") > 0, F.struct("size", "article")))
+    wrapped = by_article.groupBy("host").agg(
+        F.max("varied").alias("varied"), F.max("pages").alias("pages"), F.flatten(F.collect_list("template")).alias("template"),
+        F.when(100 * largest.getField("size") >= WRAPPER_PERCENT * F.sum("size"), largest.getField("article")).alias("article"))
+    wrappers = first.join(wrapped.where(f"varied and pages >= {TEMPLATE_PAGES}").select("host", "template", "article"), "host")
 
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, first, template in zip(*(batch.column(k).to_pylist() for k in ("html", "layout", "template"))):
+            for html, first, template, wrapper in zip(*(batch.column(k).to_pylist() for k in ("html", "layout", "template", "article"))):
                 layout, blocks = page_blocks(html)
                 slots = _slots(json.dumps(layout), first) if template is not None else {}
-                marked = any(inside for *_, inside in blocks)
-                blocks = [(text, slot, inside) for text, slot, inside in blocks
-                          if (slots[slot] not in template if slot in slots else inside or not marked)]
+                chosen = [block for block in blocks if wrapper is not None and slots.get(block[2]) == wrapper]
+                if not chosen:  # the host has no wrapper, or this page isn't laid out like the others
+                    marked = any(article for *_, article in blocks)
+                    chosen = [(text, slot, article) for text, slot, article in blocks
+                              if (slots[slot] not in template if slot in slots and wrapper is None else article or not marked)]
+                blocks = chosen
                 texts.append("\n".join(text for text, *_ in blocks))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.components import join_small
 from meterflow.llm.tokens import token_ids, vocabulary_path
 from meterflow.session import work_folder
 
@@ -187,7 +188,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                                                   pa.array(sizes, pa.int64()), pa.array(texts, pa.binary())],
                                                  names=["doc_id", "start", "n_tokens", "ids"])
 
-    return stored.join(parts, "part").mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
+    return join_small(stored, parts, "part").mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_shard_index(spark: SparkSession, root: str) -> DataFrame:

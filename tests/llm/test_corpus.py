@@ -7,14 +7,17 @@ import os
 import random
 import re
 import zlib
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meterflow.llm import (chained_passages, credentials, decontamination, jaccard_join, line_dedup, packing, page_text,
-                           quality_rules, toxicity, wavelet)
-from meterflow.llm.tokens import encoder, vocabulary_path
+                           quality_rules, tokens, toxicity, wavelet)
+from meterflow.llm.tokens import token_ids, vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids int, start string"
@@ -47,8 +50,13 @@ def texts(docs):
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
+@cache
+def plain_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(None))
+
+
 def token_bytes(text: str, end: int) -> bytes:
-    return encoder(vocabulary_path(None)).ids([text])[0] + array.array("I", [end]).tobytes()
+    return array.array("I", [*plain_tokenizer().encode(text, add_special_tokens=False).ids, end]).tobytes()
 
 
 def test_packing_covers_every_token_once_without_padding(docs, texts):
@@ -233,3 +241,22 @@ def test_pipeline_keeps_columns_until_packing(spark, docs, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, f"{data_dir}/sf0.001")
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
+
+
+def test_token_ids_equal_plain_calls(monkeypatch):
+    """Made-up texts of words, marks, line breaks, other scripts and a special token, with a store that keeps overflowing."""
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 300)
+    rng = random.Random(4)
+    parts = ["a", "é", "²", "ß", "中", "\n", "\n\n", ".", ",", " ", "  ", "_", "1", "I'm", "<|endoftext|>", "\t", "ab", "Cd", "!?", "\u0301", "x" * 150]
+    made = [None, *("".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000))]
+    found = list(token_ids(pa.array(made), vocabulary_path(None), 7))
+    assert found == [token_bytes(text or "", 7) for text in made]
+
+
+def test_article_is_whole_and_alone(spark):
+    """Made-up pages of a host: one stored three times, a subheading that all share, a teaser below, and unclosed tags."""
+    page = "<body><main><h1>Dish %d</h1><h2>Ingredients</h2><p>Mix %d things in a bowl, let them rest for an hour and bake them until they are brown</p>%s</main><div class=next>Next up: dish %d</div></body>"
+    pages = [(k, "http://a.example/", page % (k, k, "<blockquote>Quote</blockquote>" if k < 3 else "", k + 1)) for k in (0, 0, 0, 3, 4, 5)]
+    pages.append((6, "http://a.example/", page % (6, 6, "", 7) + "<font>" * 5000 + "end"))
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Dish {k}\nIngredients\nMix {k} things in a bowl, let them rest for an hour and bake them until they are brown" + "\nQuote" * (k == 0) for k in (0, 3, 4, 5, 6)}

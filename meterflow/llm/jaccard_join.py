@@ -36,7 +36,9 @@ LONG_LIST = 64
 #: Shingles that one task searches at once.
 UNIT_SHINGLES = 1_000_000
 #: Ranges of part hashes that are joined one after another, so that only one range's parts are on disk at a time.
-PART_RANGES = 4
+PART_RANGES = 2
+#: Shares of the blocks that are searched one after another, for the same reason.
+SEARCH_ROUNDS = 4
 #: Rows of parts from which on a task hands them over.
 PART_ROWS = 500_000
 
@@ -226,8 +228,13 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
         links = linked_sets([np.unique(shingles(x, words)) for x in word_hashes(texts)], percent)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    searched = join_small(rows, units, "doc_id").select(F.explode("units").alias("unit"), "doc_id", "text")
-    linked = connected_components(searched.groupBy("unit").applyInArrow(search, "a long, b long"))
+    units = materialize(units, "search-units")
+    links = []
+    for number in range(SEARCH_ROUNDS):
+        here = units.select("doc_id", F.filter("units", lambda unit: F.pmod(F.xxhash64(unit), F.lit(SEARCH_ROUNDS)) == number).alias("units"))
+        texts = join_small(rows, here.where(F.size("units") > 0), "doc_id", values="size(units)").select(F.explode("units").alias("unit"), "doc_id", "text")
+        links.append(materialize(texts.groupBy("unit").applyInArrow(search, "a long, b long"), "links"))
+    linked = connected_components(reduce(DataFrame.union, links))
     joined = sketched.join(sets, ["set_a", "set_b", "n_shingles"]).join(linked, "node", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("node")), "doc_id").alias("component_id"))
 

@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are encoded together; only a longer single text makes a longer slice.
-SLICE_BYTES = 8 << 20
-#: Pieces whose ids a worker keeps at once (about 200 bytes each); beyond it only those of the texts at hand stay.
-KEPT_PIECES = 1_000_000
+SLICE_BYTES = 4 << 20
+#: Pieces whose ids a worker keeps at once (about 200 bytes each); in two halves: when the newer one is full, the older one goes.
+KEPT_PIECES = 600_000
 #: New pieces that are encoded as one text.
 GROUP = 64
 #: Characters of the longest piece that is kept.
@@ -44,6 +44,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.lines: dict[str, bytes] = {}  # of a line break and a word
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -87,12 +88,15 @@ class Encoder:
 
     def piece_ids(self, pieces: list[str]) -> list[bytes | None]:
         """The ids of different pieces, each behind a space; None where they depend on what stands before it."""
+        if 2 * len(self.kept) > KEPT_PIECES:
+            self.kept, self.older = {}, self.kept
         found = list(map(self.kept.get, pieces))
-        missing = [k for k, ids in enumerate(found) if ids is None and _VISIBLE.match(pieces[k])]
-        long = [k for k in missing if len(pieces[k]) > PIECE_CHARACTERS]
-        missing = [k for k in missing if len(pieces[k]) <= PIECE_CHARACTERS]
-        if len(self.kept) + len(missing) > KEPT_PIECES:
-            self.kept = {piece: ids for piece, ids in zip(pieces, found) if ids is not None}
+        missing, long = [], []
+        for k in (k for k, ids in enumerate(found) if ids is None):
+            if pieces[k] in self.older:
+                found[k] = self.kept[pieces[k]] = self.older[pieces[k]]
+            elif _VISIBLE.match(pieces[k]):
+                (missing if len(pieces[k]) <= PIECE_CHARACTERS else long).append(k)
         self.learn([pieces[k] for k in missing])
         for k in missing:
             found[k] = self.kept[pieces[k]]

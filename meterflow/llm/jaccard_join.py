@@ -214,12 +214,18 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     block = blocks.join(sets.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node")
     weights = block.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
+    # Linked sets have similar sizes, so a large block is searched in bands, each with the next one.  A band is a little
+    # wider than the largest ratio of two sizes, and rounding can't put linked sets two bands apart.
+    band = F.floor(F.log("n_shingles") / math.log(100.1 / percent))
+    bands = F.when(F.col("weight") > UNIT_SHINGLES, F.array(band, band - 1)).otherwise(F.array(F.lit(-2).cast("long")))
+    block = block.join(weights, "component").select("node", "component", "n_shingles", F.explode(bands).alias("band"))
+    weights = block.groupBy("component", "band").agg(F.sum("n_shingles").alias("weight"))
     chunks = F.ceil(F.col("weight") / UNIT_SHINGLES)
     own = F.pmod(F.xxhash64("node"), chunks)
     grid = F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1),
-                       lambda k: F.xxhash64("component", F.least(k, own), F.greatest(k, own)))
-    shared = F.array(F.pmod(F.xxhash64("component"), F.lit(total // UNIT_SHINGLES + 1)))
-    units = block.join(weights, "component").select(F.col("node").alias("doc_id"), F.when(chunks > 1, grid).otherwise(shared).alias("units"))
+                       lambda k: F.xxhash64("component", "band", F.least(k, own), F.greatest(k, own)))
+    shared = F.array(F.pmod(F.xxhash64("component", "band"), F.lit(total // UNIT_SHINGLES + 1)))
+    units = block.join(weights, ["component", "band"]).select(F.col("node").alias("doc_id"), F.when(chunks > 1, grid).otherwise(shared).alias("units"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

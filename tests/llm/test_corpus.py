@@ -94,8 +94,9 @@ def test_wavelet_matrix_queries():
     assert matrix.positions(7) == np.flatnonzero(tokens == 7).tolist() and matrix.count(99) == 0
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_jaccard_components_match_brute_force(docs, texts, size, percent):
+@pytest.mark.parametrize("size, percent, unit", [(3, 90, 1_000_000), (5, 80, 1_000_000), (5, 80, 300)])
+def test_jaccard_components_match_brute_force(docs, texts, size, percent, unit, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "UNIT_SHINGLES", unit)  # small units cut blocks into bands and chunks
     sets = {}
     for doc, text in texts.items():
         words = WORD.findall(text.lower())

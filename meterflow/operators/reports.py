@@ -150,8 +150,10 @@ def report_over_periods(usage: DataFrame, periods: DataFrame, bin_seconds: int =
     fixed time bins and equi-joined on (site_id, bin); a row-period pair is
     kept only in the bin holding greatest(time_start, period_start), so it
     counts once.  A hot site spreads over its bins, and each bin meets only
-    the one or two periods around it.  With ``prune`` the span of all periods
-    (two values computed up front) bounds the usage scan.
+    the one or two periods around it.  Periods take many times their size as
+    bins, so both sides are shuffled however small the table of periods is.
+    With ``prune`` the span of all periods (two values computed up front)
+    bounds the usage scan.
     """
     s, e = F.col("time_start"), F.col("time_end")
     step = F.lit(bin_seconds)
@@ -175,7 +177,7 @@ def report_over_periods(usage: DataFrame, periods: DataFrame, bin_seconds: int =
     u_bins = usage.select("site_id", "time_start", "time_end", "usage_liters", "usage_meter_units",
                           "meter_reading", F.explode(F.sequence(u_first, F.greatest(u_first, bin_of(e)))).alias("__bin"))
     ps, pe = F.col("__ps"), F.col("__pe")
-    met = (u_bins.join(p_bins, ["site_id", "__bin"], "inner")
+    met = (u_bins.join(p_bins.hint("merge"), ["site_id", "__bin"], "inner")
            .where((e >= ps) & (s < pe) & (F.col("__bin") == bin_of(F.greatest(s, ps)))))
     measured = met.select("site_id", "label", "__ps", "__pe", *overlap_measures(
         s, e, ps, pe, F.col("usage_liters"), F.col("usage_meter_units"), F.col("meter_reading")))

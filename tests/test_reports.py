@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators.periods import FixedGrid
-from meterflow.operators.reports import report_over_grid
+from meterflow.operators.reports import report_over_grid, report_over_periods
 from meterflow.plans import reports
 from meterflow.schemas import USAGE
 from tests.conftest import assert_same_rows, duck_rows, plan_sql, spark_rows
@@ -88,3 +88,13 @@ def test_local_days_and_labels(spark):
 def test_unknown_report_type(spark, sf001):
     with pytest.raises(ValueError):
         reports.usage_report(spark.range(1), "weekly", "2024-03-31 20:20:00", "US/Pacific")
+
+
+def test_many_long_periods_are_not_broadcast(spark, tmp_path):
+    day = datetime(2024, 1, 1)
+    spark.createDataFrame([("a", "a1", day, datetime(2030, 1, 1)), ("b", "b1", day, datetime(2024, 1, 2))],
+                          "site_id string, label string, period_start timestamp, period_end timestamp").write.parquet(f"{tmp_path}/periods")
+    usage = spark.createDataFrame([("i", "a", datetime(2029, 5, 1), datetime(2029, 5, 3), 6.0, 6, 10)], USAGE)
+    found = report_over_periods(usage, spark.read.parquet(f"{tmp_path}/periods"))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.label, r.usage_liters, r.meter_reading) for r in found.collect()] == [("a1", 6.0, 10)]

@@ -109,26 +109,29 @@ def moving_totals(daily: DataFrame, sites: DataFrame, first: Column, last: Colum
     """Gallons of every site over the ``days`` local dates up to each ``end_date`` from ``first`` to ``last``.
 
     ``last_year_gallons`` covers the range with both ends moved back a calendar
-    year, so ``daily`` must reach back that far.  Per site, one running sum over a
-    calendar without gaps gives both: a range is the difference of the sums at its
+    year, so ``daily`` must reach back that far.  Per site, one running sum over the
+    days with usage gives both: a range is the difference of the sums at its
     two ends, so no day is added up again for each range that holds it.  Sums are
-    decimal, so that a range without usage is exactly 0.  A site's calendar is one
-    array, whose length depends on the dates only.
+    decimal, so that a range without usage is exactly 0.  Days without usage repeat the
+    sum before them in one array per site, whose length depends on the dates only.
     """
     begin = F.date_sub(F.add_months(F.date_sub(first, days - 1), -12), 1)
     used = daily.select("site_id", F.to_date("label").alias("day"), F.col("usage_liters").cast("decimal(28,5)").alias("liters"))
-    calendar = sites.select("site_id", F.explode(F.sequence(begin, last)).alias("day"), F.lit(0).cast("decimal(28,5)").alias("liters"))
-    by_day = used.unionByName(calendar).groupBy("site_id", "day").agg(F.sum("liters").alias("liters"))
-    running = F.sum("liters").over(Window.partitionBy("site_id").orderBy("day"))
-    sums = by_day.where((F.col("day") >= begin) & (F.col("day") <= last)).withColumn("total", running).groupBy("site_id").agg(
-        F.array_sort(F.collect_list(F.struct("day", "total"))).alias("sums"))
+    opening = sites.select("site_id", begin.alias("day"), F.lit(0).cast("decimal(28,5)").alias("liters"))
+    by_day = Window.partitionBy("site_id").orderBy("day")
+    running = used.where((F.col("day") >= begin) & (F.col("day") <= last)).unionByName(opening).select(
+        "site_id", "day", F.sum("liters").over(by_day).alias("total"),
+        F.coalesce(F.lead("day").over(by_day), F.date_add(last, 1)).alias("until"))
+    steps = running.groupBy("site_id").agg(F.array_sort(F.collect_list(F.struct("day", "until", "total"))).alias("steps"))
+    sums = steps.select("site_id", F.flatten(F.transform(
+        "steps", lambda step: F.array_repeat(step["total"], F.date_diff(step["until"], step["day"])))).alias("totals"))
 
     def upto(date: Column) -> Column:
-        return F.get(F.col("sums.total"), F.date_diff(date, begin))
+        return F.get("totals", F.date_diff(date, begin))
 
     end, start = F.col("end_date"), F.date_sub("end_date", days - 1)
     year_ago = upto(F.add_months(end, -12)) - upto(F.date_sub(F.add_months(start, -12), 1))
-    return sums.select("site_id", "sums", F.explode(F.sequence(first, last)).alias("end_date")).select(
+    return sums.select("site_id", "totals", F.explode(F.sequence(first, last)).alias("end_date")).select(
         "site_id", "end_date", gallons((upto(end) - upto(F.date_sub(start, 1))).cast("double")).alias("gallons"),
         gallons(year_ago.cast("double")).alias("last_year_gallons"))
 

@@ -298,7 +298,8 @@ def billing_cycle_costs(spark: SparkSession, root: str) -> DataFrame:
     report = usage_report_billing_cycles(spark, root).select(F.col("label").alias("cycle_id"), "usage_liters",
                                                              "usage_exact")
     cycles = read_table(spark, root, "billing_cycles")
-    joined = cycles.join(report, "cycle_id", "left")
+    # There is a report row for nearly every cycle.  Compressed, they look small enough to broadcast, but they would fill the driver.
+    joined = cycles.join(report.hint("merge"), "cycle_id", "left")
     liters = F.coalesce(F.col("usage_liters"), F.lit(0.0))
     return joined.select("cycle_id", "site_id", "cycle_start", "cycle_end", liters.alias("usage_liters"),
                          gallons(liters).alias("gallons"), cost_usd(gallons(liters)).alias("cost_usd"),

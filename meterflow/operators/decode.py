@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 REQUIRED_FIELDS = ["t", "at", "seq", "per", "cur", "lst", "use"]
 # Optional health metrics carried as JSON numbers.
 METRIC_FIELDS = ["sig", "snr", "sgp", "sqp", "btv", "btp"]
+_FIELDS = f"struct<{', '.join(f'`{name}`: variant' for name in [*REQUIRED_FIELDS, 'pts', *METRIC_FIELDS, 'try', 'v'])}>"
 # Reasons, in the order they are checked.
 REJECT_REASONS = ["no_device", "no_body", "bad_base64", "bad_utf8", "bad_json", "missing_field"]
 
@@ -45,6 +46,8 @@ def _body_and_reason(messages: DataFrame) -> DataFrame:
     Each step is its own projection and each later step refers to the
     previous step's column, so base64 decoding, UTF-8 validation and JSON
     parsing run once per message however many checks read their result.
+    ``__body`` is a struct of the payload's fields, taken from the object in one
+    pass, since every look-up in a variant compares its keys anew.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = F.col("data")
@@ -61,39 +64,37 @@ def _body_and_reason(messages: DataFrame) -> DataFrame:
     parsed = step3.select("*", F.try_parse_json(F.when(F.col("__utf8_ok"), closed)).alias("__parsed")).drop("__text")
     whole = F.coalesce(F.try_variant_get("__parsed", "$[1]", "string") == _END, F.lit(False)) & F.variant_get(
         "__parsed", "$[2]", "variant").isNull()
-    step4 = parsed.select("*", F.when(whole, F.variant_get("__parsed", "$[0]", "variant")).alias("__body")).drop("__parsed")
+    # Null for anything but an object.
+    fields = F.when(whole, F.try_variant_get("__parsed", "$[0]", _FIELDS))
+    step4 = parsed.select("*", fields.alias("__body")).drop("__parsed")
     body = F.col("__body")
-    is_object = F.coalesce(_json_type(body).startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)
     for name in REQUIRED_FIELDS:
-        fields_ok = fields_ok & F.coalesce(_json_type(F.variant_get(body, f"$.{name}", "variant")) == "BIGINT",
-                                           F.lit(False))
+        fields_ok = fields_ok & F.coalesce(_json_type(body[name]) == "BIGINT", F.lit(False))
     reason = (F.when(F.col("device_id").isNull(), "no_device")
               .when(F.col("__empty"), "no_body")
               .when(~F.col("__b64_ok"), "bad_base64")
               .when(~F.col("__utf8_ok"), "bad_utf8")
-              .when(body.isNull() | ~is_object, "bad_json")
+              .when(body.isNull(), "bad_json")
               .when(~fields_ok, "missing_field"))
     return step4.select("message_id", "device_id", "received_at", "__body", reason.alias("reason"))
 
 
-def _number(body: Column, name: str) -> Column:
-    value = F.variant_get(body, f"$.{name}", "variant")
-    return F.when(F.coalesce(_json_type(value).rlike(_NUMBER_TYPES), F.lit(False)),
-                  F.try_variant_get(body, f"$.{name}", "double"))
+def _number(value: Column, kind: str) -> Column:
+    # Whole numbers are read as they are stored and cast afterwards, which costs far less than a cast within the variant.
+    whole = F.when(_json_type(value) == "BIGINT", F.try_variant_get(value, "$", "bigint").cast(kind))
+    return F.coalesce(whole, F.when(_json_type(value).rlike(_NUMBER_TYPES), F.try_variant_get(value, "$", kind)))
 
 
 def payload_columns(body: Column) -> list[Column]:
-    """Typed payload columns of a valid parsed body."""
-    cols = [F.try_variant_get(body, f"$.{name}", "bigint").alias(name) for name in REQUIRED_FIELDS]
-    pts = F.try_variant_get(body, "$.pts", "array<variant>")
-    pts = F.when(F.forall(pts, lambda x: _json_type(x) == "BIGINT"), F.try_variant_get(body, "$.pts", "array<bigint>"))
-    cols.append(F.coalesce(pts, F.array().cast("array<bigint>")).alias("pts"))
-    cols += [_number(body, name).alias(name) for name in METRIC_FIELDS]
-    retry = F.variant_get(body, "$.try", "variant")
-    cols.append(F.coalesce(F.when(_json_type(retry).rlike(_NUMBER_TYPES),
-                                  F.try_variant_get(body, "$.try", "bigint")), F.lit(0).cast("bigint")).alias("try"))
-    cols.append(F.coalesce(F.try_variant_get(body, "$.v", "string"), F.lit("unknown")).alias("v"))
+    """Typed payload columns of a valid body's fields."""
+    cols = [F.try_variant_get(body[name], "$", "bigint").alias(name) for name in REQUIRED_FIELDS]
+    # The type of an array leaves out its nulls.
+    pts = F.when(_json_type(body["pts"]) == "ARRAY<BIGINT>", F.try_variant_get(body["pts"], "$", "array<bigint>"))
+    cols.append(F.coalesce(F.when(F.forall(pts, lambda x: x.isNotNull()), pts), F.array().cast("array<bigint>")).alias("pts"))
+    cols += [_number(body[name], "double").alias(name) for name in METRIC_FIELDS]
+    cols.append(F.coalesce(_number(body["try"], "bigint"), F.lit(0).cast("bigint")).alias("try"))
+    cols.append(F.coalesce(F.try_variant_get(body["v"], "$", "string"), F.lit("unknown")).alias("v"))
     return cols
 
 

@@ -35,6 +35,17 @@ def test_pulse_times_are_all_integers_or_absent(spark):
     assert [r.pts for r in decode.decode_messages(messages).orderBy("message_id").collect()] == list(lists.values())
 
 
+def test_fields_are_taken_from_a_body_in_one_pass(spark):
+    # Made-up message for the test.
+    body = base64.b64encode(b'{"t":1,"at":2,"seq":3,"per":4,"cur":5,"lst":4,"use":1,"btv":3.5,"btp":80,"sig":"-60","try":2.9}').decode()
+    messages = spark.createDataFrame([(1, ("a" * 24, "water-data", None), body, datetime(2024, 3, 1))],
+                                     "message_id long, attributes struct<device_id string, event string, published_at string>, data string, received_at timestamp")
+    found = decode.decode_with_reason(messages)
+    assert "$.t" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
+    assert (row.reason, row.t, row.use, row.btv, row.btp, row.sig, row["try"], row.v) == (None, 1, 1, 3.5, 80.0, None, 2, "unknown")
+
+
 def test_history_times_end_where_they_should(spark):
     texts = ["2023-01-01T00:00:00.12345678901Z", "2023-01-01T00:00:00Z\n", "2023-01-01 00:00:00\n", "2023-01-01 00:00:00"]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_time(F.col("text"))).collect()

@@ -2,7 +2,8 @@
 
 Only documents that can be linked meet.  The hash range of shingles is cut into
 more parts than two similar sets can differ in, so similar sets agree on
-several whole parts; documents that agree on a part lie in one block.  Parts that
+several whole parts; documents that agree on a part lie in one block.  A document that has
+fewer parts in common with all others together than with a linked one is left out.  Parts that
 say little, being nearly empty or shared by many documents (a common passage),
 join only documents that have enough of them to be linked by nothing else.  Each block is then
 searched by DivideSkip: the inverted lists of a document's rare shingles are
@@ -37,8 +38,8 @@ LONG_LIST = 64
 UNIT_SHINGLES = 1_000_000
 #: Ranges of part hashes that are joined one after another, so that only one range's parts are on disk at a time.
 PART_RANGES = 2
-#: Shares of the blocks that are searched one after another, for the same reason.
-SEARCH_ROUNDS = 4
+#: Blocks are searched one after another in so many shares that the copied texts of one are about this part of the corpus.
+COPIED_AT_ONCE = 0.25
 #: Rows of parts from which on a task hands them over.
 PART_ROWS = 500_000
 
@@ -70,13 +71,23 @@ def part_bounds(k: int, percent: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
 
-def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each part of a sorted shingle set, for every class in which it may have a partner.
+def agreed_parts(filled: int, n: int, k: int, percent: int) -> int:
+    """Of the ``filled`` parts that aren't empty, those that a set of ``n`` has in common with a linked one, at least.
 
-    Hashes of parts that say little are odd, the others even.
+    The larger of the two is in class ``k``.  Each shingle that only one of them has changes one part.
+    """
+    largest = min(100 * n // percent, class_start(k + 1) - 1)
+    return filled - (n + largest) * (100 - percent) // (100 + percent)
+
+
+def part_hashes(own: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For every class in which a sorted shingle set may have a partner: the parts that they share at least, and a hash of each part.
+
+    Hashes of parts that say little are odd, the others even.  Empty parts are left out unless
+    two linked sets might share no others.
     """
     if not len(own):
-        return own
+        return []
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
     found, k = [], size_class(len(own))
     while class_start(k) * percent <= len(own) * 100:
@@ -84,9 +95,12 @@ def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
         at = np.append(np.searchsorted(own, bounds), len(own))
         number = np.arange(len(bounds), dtype=np.uint64) + np.uint64(k << 40)
         hashes = mix(total[at[1:]] - total[at[:-1]] + mix(number))
-        found.append(hashes & ~np.uint64(1) | (np.diff(at) < TELLING_SHINGLES).astype(np.uint64))
+        sizes = np.diff(at)
+        hashes = hashes & ~np.uint64(1) | (sizes < TELLING_SHINGLES).astype(np.uint64)
+        agreed = agreed_parts(np.count_nonzero(sizes), len(own), k, percent)
+        found.append((agreed, hashes[sizes > 0]) if agreed > 0 else (1, hashes))
         k += 1
-    return np.concatenate(found)
+    return found
 
 
 def part_rows(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
@@ -182,10 +196,10 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
             held, size = [], 0
             for node, own in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1))):
                 own = np.unique(shingles(own, words))
-                found = part_hashes(own, percent)
-                found = found[(found >> np.uint64(32)) % np.uint64(PART_RANGES) == number]
-                held.append((node, shared_parts(size_class(len(own)), percent) if len(own) else 0, found))
-                size += len(found)
+                for agreed, found in part_hashes(own, percent):
+                    found = found[(found >> np.uint64(32)) % np.uint64(PART_RANGES) == number]
+                    held.append((node, agreed, found))
+                    size += len(found)
                 if size >= PART_ROWS:
                     yield part_rows(held)
                     held, size = [], 0
@@ -202,11 +216,14 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
         parts = nodes.mapInArrow(lambda batches, number=number: cut(batches, number), "node long, shared int, part long")
         lists = parts.groupBy("part").agg(F.count("*").alias("entries")).where("entries > 1")
         ranges.append(materialize(parts.join(lists, "part"), "shared-parts"))
-    entries = reduce(DataFrame.union, ranges)
-    entries = entries.join(entries.groupBy("part").agg(F.min("node").alias("least")), "part")
+    entries, own = reduce(DataFrame.union, ranges), ["node", "shared"]
+    enough = entries.groupBy(own).agg(F.count("*").alias("n")).where("n >= shared")
+    entries = materialize(entries.drop("entries").join(enough, own, "left_semi"), "linkable-parts")
+    lists = entries.groupBy("part").agg(F.count("*").alias("entries"), F.min("node").alias("least")).where("entries > 1")
+    entries = entries.join(lists, "part")
     vague = (F.col("entries") > LONG_LIST) | (F.col("part") % 2 != 0)
-    bound = entries.where(vague).groupBy("node").agg(F.count("*").alias("n"), F.min("shared").alias("shared")).where("n >= shared")
-    common = entries.where(vague).join(bound, "node", "left_semi").select("node", "part")
+    bound = entries.where(vague).groupBy(own).agg(F.count("*").alias("n")).where("n >= shared")
+    common = entries.where(vague).join(bound, own, "left_semi").select("node", "part")
     common = common.join(common.groupBy("part").agg(F.min("node").alias("least")), "part")
     telling = entries.where(~vague)
     blocks = connected_components(telling.select("node", "least").union(common.select("node", "least")))
@@ -221,11 +238,12 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     block = block.join(weights, "component").select("node", "component", "n_shingles", F.explode(bands).alias("band"))
     weights = block.groupBy("component", "band").agg(F.sum("n_shingles").alias("weight"))
     chunks = F.ceil(F.col("weight") / UNIT_SHINGLES)
-    own = F.pmod(F.xxhash64("node"), chunks)
+    chunk = F.pmod(F.xxhash64("node"), chunks)
     grid = F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1),
-                       lambda k: F.xxhash64("component", "band", F.least(k, own), F.greatest(k, own)))
+                       lambda k: F.xxhash64("component", "band", F.least(k, chunk), F.greatest(k, chunk)))
     shared = F.array(F.pmod(F.xxhash64("component", "band"), F.lit(total // UNIT_SHINGLES + 1)))
-    units = block.join(weights, ["component", "band"]).select(F.col("node").alias("doc_id"), F.when(chunks > 1, grid).otherwise(shared).alias("units"))
+    units = block.join(weights, ["component", "band"]).select(
+        F.col("node").alias("doc_id"), "n_shingles", F.when(chunks > 1, grid).otherwise(shared).alias("units"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -235,9 +253,11 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     units = materialize(units, "search-units")
-    links = []
-    for number in range(SEARCH_ROUNDS):
-        here = units.select("doc_id", F.filter("units", lambda unit: F.pmod(F.xxhash64(unit), F.lit(SEARCH_ROUNDS)) == number).alias("units"))
+    copied = units.agg(F.sum(F.col("n_shingles") * F.size("units"))).first()[0] or 0
+    corpus = sketched.agg(F.sum("n_shingles")).first()[0] or 1
+    rounds, links = max(1, math.ceil(copied / corpus / COPIED_AT_ONCE)), []
+    for number in range(rounds):
+        here = units.select("doc_id", F.filter("units", lambda unit: F.pmod(F.xxhash64(unit), F.lit(rounds)) == number).alias("units"))
         texts = join_small(rows, here.where(F.size("units") > 0), "doc_id", values="size(units)").select(F.explode("units").alias("unit"), "doc_id", "text")
         links.append(materialize(texts.groupBy("unit").applyInArrow(search, "a long, b long"), "links"))
     linked = connected_components(reduce(DataFrame.union, links))

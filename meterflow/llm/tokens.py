@@ -145,6 +145,8 @@ def token_ids(texts: pa.Array, path: str, end_id: int | None = None) -> Iterator
         for ids in encoder(path).encode(texts.slice(first, last - first)):
             yield ids + end
         first = last
+    # An idle worker would otherwise hold on to the memory of its largest slice.
+    pa.default_memory_pool().release_unused()
 
 
 def vocabulary_path(path: str | None, name: str = "byte_bpe_50k.json") -> str:

@@ -18,6 +18,7 @@ import corpus_pipeline
 from meterflow.llm import (chained_passages, credentials, decontamination, jaccard_join, line_dedup, packing, page_text,
                            quality_rules, tokens, toxicity, wavelet)
 from meterflow.llm.tokens import token_ids, vocabulary_path
+from meterflow.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids int, start string"
@@ -111,6 +112,21 @@ def test_jaccard_components_match_brute_force(docs, texts, size, percent, unit,
     assert found == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_documents_that_share_only_a_passage_are_not_searched(spark, monkeypatch):
+    written, passage = {}, made_up(120, 50)
+
+    def kept(df, name):
+        written[name] = materialize(df, name)
+        return written[name]
+
+    monkeypatch.setattr(jaccard_join, "materialize", kept)
+    rows = [(k, passage + "\n" + made_up(180, 60 + k)) for k in range(20)]
+    rows.append((20, changed(rows[3][1], 90)))
+    found = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: 3 if k == 20 else k for k in range(21)}
+    assert sorted(r.doc_id for r in written["search-units"].collect()) == [3, 20]
+
+
 def test_benchmark_passage_with_replaced_words_is_found(spark, docs):
     item = made_up(40, 9)
     benchmark = spark.createDataFrame([(1, item), (2, made_up(30, 10)), (3, None), (4, "too short"), (None, item)], "item_id long, text string")

@@ -69,8 +69,11 @@ def stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def decoded_stages(messages: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every decoded message, and the snapshots to store, each written once for all that reads them."""
-    decoded = materialize(decode_with_reason(messages), "decoded")
+    """Every decoded message, and the snapshots to store, each written once for all that reads them.
+
+    Decoding costs far more than moving the messages, and a large file with one row group would be decoded by one task.
+    """
+    decoded = materialize(decode_with_reason(messages.hint("rebalance")), "decoded")
     payloads = decoded.where(F.col("reason").isNull()).select(*PAYLOAD_COLUMNS)
     return decoded, materialize(drop_redeliveries(attach_site(payloads, resolve_sites(sites))), "snapshots")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import ingest, reports, warehouse
 from meterflow.plans.health import device_health_report
-from meterflow.schemas import HISTORY_IMPORT, METER_SITES
+from meterflow.schemas import HISTORY_IMPORT, METER_SITES, TELEMETRY
 from meterflow.sources import history
-from meterflow.sources.capture import capture_messages, stored
+from meterflow.sources.capture import capture_messages, decoded_stages, stored
 from meterflow.sources.tables import read_table
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -27,6 +27,20 @@ def test_capture_matches_lazy_ingest_and_is_idempotent(spark, odd, tmp_path):
                      spark_rows(ingest.rejected_message_rows(spark, odd)))
 
 
+def test_messages_of_one_file_are_decoded_by_several_tasks(spark, tmp_path):
+    # Made-up bodies that decode to no payload, in a file with a single row group.
+    body = F.concat(*[F.sha2(F.concat("id", F.lit(f":{i}")), 512) for i in range(5)])
+    device = F.struct(*[F.lit("dev-a").alias(name) for name in TELEMETRY["attributes"].dataType.fieldNames()])
+    rows = spark.range(0, 20_000, 1, 1).select(F.col("id").alias("message_id"), device.alias("attributes"), body.alias("data"),
+                                               F.timestamp_seconds("id").alias("received_at"))
+    rows.write.parquet(str(tmp_path / "messages"))
+    messages = spark.read.schema(TELEMETRY).parquet(str(tmp_path / "messages"))
+    decoded, _ = decoded_stages(messages, spark.createDataFrame([], METER_SITES))
+    written = decoded.groupBy(F.input_file_name()).count().collect()
+    assert len(messages.inputFiles()) == 1 and len(written) > 1
+    assert sum(n for _, n in written) == 20_000
+
+
 def test_every_message_is_payload_or_reject(spark, odd):
     ids = {r[0] for r in spark_rows(read_table(spark, odd, "telemetry").select("message_id"))}
     good = [r[0] for r in spark_rows(ingest.decoded_payloads(spark, odd).select("message_id"))]
